@@ -7,6 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -204,3 +205,123 @@ def merge_streams(spark: SparkSession, location: str, descriptor: str, out_locat
     ]
     out_store.publish(out_descriptor, write_id, "append", schema, entries)
     return spark.createDataFrame(sorted(written, key=lambda r: r["stream_index"]), MERGE_SCHEMA)
+
+
+ROUTED_COMMIT = StructType(
+    [
+        StructField("descriptor", StringType(), False),
+        StructField("path", StringType(), False),
+        StructField("partition_id", IntegerType(), False),
+        StructField("n_rows", LongType(), False),
+        StructField("n_batches", LongType(), False),
+        StructField("n_bytes", LongType(), False),
+    ]
+)
+
+
+def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int = 10000, mode: str = "append") -> list[str]:
+    """Write each row under the descriptor named in descriptor_col, in one job.
+
+    Every task writes one stream per descriptor present in its partition, so
+    a descriptor holding most of the rows is still spread over all tasks.
+    The driver collects only the per-stream listing (one small row per
+    stream) and publishes each descriptor's write atomically.  Returns the
+    descriptors written.
+    """
+    import uuid as _uuid
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from batchferry.functions.batching import rebatch
+    from batchferry.functions.schema import conform
+    from batchferry.sources.store import StreamEntry
+
+    bad = unsupported_fields(df.schema)
+    if bad:
+        raise TypeError(f"column types not supported in Arrow streams: {', '.join(bad)}")
+    prepare(df.sparkSession)
+    data_cols = [c for c in df.columns if c != descriptor_col]
+    data_schema = StructType([df.schema[c] for c in data_cols])
+    arrow_schema = to_arrow_schema(data_schema, timestamp_utc=True)
+    write_id = _uuid.uuid4().hex
+    src = df.select(*data_cols, F.col(descriptor_col).alias("_descriptor"))
+
+    def write(batches):
+        import pyarrow.compute as pc
+        from pyspark import TaskContext
+
+        store = DatasetStore(location)
+        ctx = TaskContext.get()
+        pid, attempt = ctx.partitionId(), ctx.attemptNumber()
+        tables: dict = {}
+        for batch in batches:
+            names = batch.column("_descriptor")
+            for name in pc.unique(names).to_pylist():
+                part = batch.filter(pc.equal(names, name))
+                tables.setdefault(name, []).append(conform(part, arrow_schema))
+        for name, parts in tables.items():
+            path = store.new_stream_path(name, write_id, pid, attempt)
+            entry = store.write_stream(path, arrow_schema, rebatch(parts, max_rows))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "descriptor": [name],
+                    "path": [path],
+                    "partition_id": [pid],
+                    "n_rows": [entry.n_rows],
+                    "n_batches": [entry.n_batches],
+                    "n_bytes": [entry.n_bytes],
+                },
+                schema=to_arrow_schema(ROUTED_COMMIT),
+            )
+
+    listing = src.mapInArrow(write, ROUTED_COMMIT).collect()
+    store = DatasetStore(location)
+    by_name: dict = {}
+    for r in listing:
+        by_name.setdefault(r["descriptor"], []).append(
+            StreamEntry(r["path"], r["partition_id"], r["n_rows"], r["n_batches"], r["n_bytes"])
+        )
+    for name, entries in by_name.items():
+        store.publish(name, write_id, mode, arrow_schema, entries)
+    return sorted(by_name)
+
+
+def get_many(spark: SparkSession, location: str, descriptors: list[str], descriptor_col: str = "descriptor") -> DataFrame:
+    """Read several datasets of one schema in one job; each row carries the
+    descriptor it was stored under.  One task per endpoint."""
+    from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+    from batchferry.functions.schema import conform, normalise, spark_compatible_schema
+
+    prepare(spark)
+    store = DatasetStore(location)
+    rows, schema = [], None
+    for name in descriptors:
+        schema = schema or store.schema(name)
+        for s in store.endpoints(name):
+            rows.append((name, s.path, s.n_rows))
+    if schema is None:
+        raise ValueError("get_many needs at least one descriptor")
+    data_schema = from_arrow_schema(spark_compatible_schema(schema), prefer_timestamp_ntz=True)
+    out_schema = StructType([StructField(descriptor_col, StringType(), False)] + data_schema.fields)
+    target = to_arrow_schema(data_schema, timestamp_utc=True)
+    endpoints = spark.createDataFrame(rows, "descriptor string, path string, n_rows long")
+    endpoints = endpoints.repartition(max(1, len(rows)))
+
+    def read(batches):
+        src = DatasetStore(location)
+        full = to_arrow_schema(out_schema, timestamp_utc=True)
+        for batch in batches:
+            for name, path, expected in zip(*(batch.column(c).to_pylist() for c in ("descriptor", "path", "n_rows"))):
+                seen = 0
+                with src.fs.open_input_stream(path) as f:
+                    for b in pa.ipc.open_stream(f):
+                        b = conform(normalise(b), target)
+                        seen += b.num_rows
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(pa.scalar(name), b.num_rows)] + b.columns, schema=full
+                        )
+                if seen != expected:
+                    raise ValueError(f"stream {path} holds {seen} rows but {expected} were published")
+
+    return endpoints.mapInArrow(read, out_schema)
