@@ -163,3 +163,31 @@ def normalise(batch: pa.RecordBatch) -> pa.RecordBatch:
             col = pc.cast(col, f.type, safe=True)
         arrays.append(col)
     return pa.RecordBatch.from_arrays(arrays, schema=target)
+
+
+def spark_struct(ddl: str):
+    """A Spark StructType for a flat column list, built without a session
+    (so it can be a module constant).  Supports the simple types used by the
+    service's tables and array<...> of them."""
+    from pyspark.sql import types as T
+
+    simple = {
+        "BOOLEAN": T.BooleanType(),
+        "INT": T.IntegerType(),
+        "INTEGER": T.IntegerType(),
+        "BIGINT": T.LongType(),
+        "DOUBLE": T.DoubleType(),
+        "FLOAT": T.FloatType(),
+        "STRING": T.StringType(),
+        "BINARY": T.BinaryType(),
+        "DATE": T.DateType(),
+        "TIMESTAMP": T.TimestampType(),
+        "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    }
+
+    def to_type(typ: str):
+        if typ.startswith("ARRAY<") and typ.endswith(">"):
+            return T.ArrayType(to_type(typ[6:-1].strip()))
+        return simple[typ]
+
+    return T.StructType([T.StructField(name, to_type(typ)) for name, typ in split_ddl(ddl)])

@@ -219,14 +219,16 @@ ROUTED_COMMIT = StructType(
 )
 
 
-def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int = 10000, mode: str = "append") -> list[str]:
+def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int = 10000, mode: str = "append", write_id: str | None = None) -> list[str]:
     """Write each row under the descriptor named in descriptor_col, in one job.
 
     Every task writes one stream per descriptor present in its partition, so
     a descriptor holding most of the rows is still spread over all tasks.
     The driver collects only the per-stream listing (one small row per
     stream) and publishes each descriptor's write atomically.  Returns the
-    descriptors written.
+    descriptors written.  A given write_id is published at most once per
+    descriptor, which makes a replayed write (a streaming micro-batch run
+    again after a stop) a no-op.
     """
     import uuid as _uuid
 
@@ -243,7 +245,7 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
     data_cols = [c for c in df.columns if c != descriptor_col]
     data_schema = StructType([df.schema[c] for c in data_cols])
     arrow_schema = to_arrow_schema(data_schema, timestamp_utc=True)
-    write_id = _uuid.uuid4().hex
+    write_id = write_id or _uuid.uuid4().hex
     src = df.select(*data_cols, F.col(descriptor_col).alias("_descriptor"))
 
     def write(batches):
@@ -282,7 +284,11 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
             StreamEntry(r["path"], r["partition_id"], r["n_rows"], r["n_batches"], r["n_bytes"])
         )
     for name, entries in by_name.items():
+        if store.has_write(name, write_id):
+            store.discard_unlisted(name, write_id, {e.path for e in store.endpoints(name)})
+            continue
         store.publish(name, write_id, mode, arrow_schema, entries)
+        store.discard_unlisted(name, write_id, {e.path for e in entries})
     return sorted(by_name)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from batchferry.functions.schema import spark_struct
 from batchferry.operators import batches as ops
 from batchferry.plans.tables import load
 from batchferry.session import work_dir
@@ -33,7 +34,7 @@ def encode_batches(spark: SparkSession, data_dir: str, max_rows: int = 10000) ->
 def decode_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode records' (rec_id, label, data), then decode the payloads."""
     encoded = ops.encode_batches(load(spark, data_dir, "records").select("rec_id", "label", "data"), 1000)
-    schema = StructType.fromDDL("rec_id bigint, label bigint, data double")
+    schema = spark_struct("rec_id bigint, label bigint, data double")
     return ops.decode_batches(encoded, "payload", schema)
 
 
@@ -164,7 +165,7 @@ def _feed_samples(tensors):
         }
 
 
-def tensor_feed_batches(spark: SparkSession, data_dir: str, batch_size: int = 32, shards: int = 16) -> DataFrame:
+def tensor_feed_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
     """Valid samples fed per shard (one shard per task), ordered by sample_id,
     as mini-batches of float32 (n, 64) tensors; invalid vectors go to a side
     table with their reason."""
@@ -175,6 +176,7 @@ def tensor_feed_batches(spark: SparkSession, data_dir: str, batch_size: int = 32
     valid = samples.where(F.col("_problem").isNull()).select(
         "shard", "sample_id", "features", F.col("label").isNotNull().alias("labelled")
     )
+    shards = (valid.agg(F.max("shard")).first()[0] or 0) + 1
     placed = valid.repartitionById(shards, F.col("shard")).sortWithinPartitions("sample_id")
     return ops.map_tensors(placed, _feed_samples, FEED_OUT, ["sample_id", "features", "labelled"], batch_size)
 

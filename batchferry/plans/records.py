@@ -203,3 +203,14 @@ def sample_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 10% Bernoulli sample; every row, whatever its label stratum,
     is kept independently with the same probability."""
     return load(spark, data_dir, "records").sample(withReplacement=False, fraction=0.1, seed=SEED)
+
+
+def upsert_records_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all records into a current-state table holding the latest
+    version of each rec_id, and read the table."""
+    from batchferry.operators.upserts import merge_latest, read_current
+    from batchferry.session import work_dir
+
+    target = target or work_dir(spark, "records_latest")
+    merge_latest(spark, load(spark, data_dir, "records"), target)
+    return read_current(spark, target)
