@@ -29,7 +29,22 @@ def encode_stream(schema: pa.Schema, batches) -> bytes:
 
 
 def has_end_marker(buf: bytes) -> bool:
-    return buf.endswith(END_OF_STREAM) or (len(buf) >= 4 and buf[-4:] == LEGACY_END_OF_STREAM)
+    """True when the bytes after the last complete message are exactly an
+    end-of-stream marker.  The framing is walked message by message, since a
+    stream cut off inside a batch can end in bytes that look like a marker."""
+    source = pa.BufferReader(pa.py_buffer(buf))
+    messages = pa.ipc.MessageReader.open_stream(source)
+    end_of_last = 0
+    while True:
+        try:
+            messages.read_next_message()
+        except StopIteration:
+            break
+        except (pa.ArrowException, OSError, ValueError):
+            return False
+        end_of_last = source.tell()
+    tail = bytes(buf[end_of_last:])
+    return tail in (END_OF_STREAM, LEGACY_END_OF_STREAM)
 
 
 def parse_stream(buf) -> tuple[pa.Schema, list[pa.RecordBatch]]:

@@ -18,10 +18,12 @@ _prepared: set[int] = set()
 PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "batchferry") -> SparkSession:
-    """A local session sized for tests and benchmarks (UI off, AQE on, UTC)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "batchferry", max_failures: int = 1) -> SparkSession:
+    """A local session sized for tests and benchmarks (UI off, AQE on, UTC).
+    max_failures > 1 lets failed tasks be retried, as on a cluster."""
+    master = f"local[{cores}]" if max_failures <= 1 else f"local[{cores},{max_failures}]"
     builder = (
-        SparkSession.builder.master(f"local[{cores}]")
+        SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

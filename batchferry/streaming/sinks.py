@@ -20,14 +20,22 @@ from pyspark.sql.types import StructType
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of the service read as a stream of its files."""
+    """A table of the service read as a stream of its files: a folder
+    <name>.parquet/ of part files (new files are new input), or a single
+    <name>.parquet file."""
     from batchferry.plans.tables import load
 
+    from batchferry.sources.store import open_location
+
     schema = load(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    fs, local = open_location(path)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir.rstrip("/"))
+    if fs.get_file_info(local).type.name == "Directory":
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
