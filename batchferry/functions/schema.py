@@ -133,11 +133,16 @@ def spark_compatible_type(t: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(t):
         return pa.timestamp("us", tz=("UTC" if t.tz is not None else None))
     if pa.types.is_fixed_size_list(t) or pa.types.is_large_list(t) or pa.types.is_list(t):
-        return pa.list_(spark_compatible_type(t.value_type))
+        item = t.value_field
+        return pa.list_(pa.field(item.name, spark_compatible_type(item.type), item.nullable))
     if pa.types.is_struct(t):
         return pa.struct([pa.field(f.name, spark_compatible_type(f.type), f.nullable) for f in t])
     if pa.types.is_map(t):
-        return pa.map_(spark_compatible_type(t.key_type), spark_compatible_type(t.item_type))
+        item = t.item_field
+        return pa.map_(
+            pa.field(t.key_field.name, spark_compatible_type(t.key_type), False),
+            pa.field(item.name, spark_compatible_type(item.type), item.nullable),
+        )
     return t
 
 

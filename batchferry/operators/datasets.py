@@ -103,7 +103,10 @@ def manifest(spark: SparkSession, location: str, descriptor: str) -> DataFrame:
     )
 
     def count(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
         fs = DatasetStore(location).fs
+        target = to_arrow_schema(MANIFEST_SCHEMA)
         for batch in batches:
             idx = batch.column("endpoint_index").to_pylist()
             paths = batch.column("path").to_pylist()
@@ -122,7 +125,7 @@ def manifest(spark: SparkSession, location: str, descriptor: str) -> DataFrame:
                 out["n_batches"].append(n_batches)
                 out["n_rows"].append(n_rows)
                 out["n_bytes"].append(fs.get_file_info(p).size)
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_pydict(out, schema=target)
 
     return endpoints.mapInArrow(count, MANIFEST_SCHEMA)
 
