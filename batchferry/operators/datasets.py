@@ -44,13 +44,15 @@ def put(df: DataFrame, location: str, descriptor: str, mode: str = "append", max
     writer.mode(mode).save()
 
 
-def get(spark: SparkSession, location: str, descriptor: str, num_partitions: int | None = None) -> DataFrame:
+def get(spark: SparkSession, location: str, descriptor: str, num_partitions: int | None = None, **options) -> DataFrame:
     """Read a dataset: one task per endpoint, or contiguous runs of endpoints
     when num_partitions is given.  Fails if the dataset has no endpoints."""
     prepare(spark)
     reader = spark.read.format(FORMAT).option("location", location).option("descriptor", descriptor)
     if num_partitions:
         reader = reader.option("num_partitions", str(num_partitions))
+    for key, value in options.items():
+        reader = reader.option(key, str(value))
     return reader.load()
 
 
@@ -69,14 +71,14 @@ def concat(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def exchange(df: DataFrame, location: str, put_descriptor: str, get_descriptor: str, num_partitions: int | None = None) -> DataFrame:
+def exchange(df: DataFrame, location: str, put_descriptor: str, get_descriptor: str, num_partitions: int | None = None, **options) -> DataFrame:
     """Upload df under put_descriptor, then read get_descriptor once.
 
-    Two jobs: every upload is finished and published before the read is
+    Two jobs: every upload is finished and acknowledged before the read is
     planned, so the result is read exactly once and never raced.
     """
-    put(df, location, put_descriptor)
-    return get(df.sparkSession, location, get_descriptor, num_partitions)
+    put(df, location, put_descriptor, **options)
+    return get(df.sparkSession, location, get_descriptor, num_partitions, **options)
 
 
 MANIFEST_SCHEMA = StructType(

@@ -12,6 +12,9 @@ upload attempts, to show that retries never double a dataset.  The driver publis
 acknowledged, so a failed job publishes nothing and a retried task is counted
 once.
 
+A `grpc://` location writes to and reads from an Arrow Flight service
+instead (see batchferry.sources.flight).
+
 Read::
 
     spark.read.format("batchferry").option("location", ...)
@@ -41,6 +44,7 @@ from pyspark.sql.types import CalendarIntervalType, StructType, YearMonthInterva
 
 from batchferry.functions.batching import rebatch
 from batchferry.functions.schema import conform, normalise, spark_compatible_schema
+from batchferry.sources.flight import FlightTransport, is_flight
 from batchferry.sources.store import DatasetStore, StreamEntry
 
 FORMAT = "batchferry"
@@ -91,18 +95,32 @@ class ArrowStreamSource(DataSource):
             raise ValueError(f"option {key!r} is required")
         return value
 
+    def _flight(self):
+        return FlightTransport(
+            self._required("location"), self.options.get("client_factory"), self.options.get("client_options")
+        )
+
     def schema(self):
-        store = DatasetStore(self._required("location"))
-        arrow = spark_compatible_schema(store.schema(self._required("descriptor")))
-        return from_arrow_schema(arrow, prefer_timestamp_ntz=True)
+        location = self._required("location")
+        if is_flight(location):
+            stored, _ = self._flight().endpoints(self._required("descriptor"))
+        else:
+            stored = DatasetStore(location).schema(self._required("descriptor"))
+        return from_arrow_schema(spark_compatible_schema(stored), prefer_timestamp_ntz=True)
 
     def reader(self, schema):
+        if is_flight(self._required("location")):
+            return FlightStreamReader(self._flight(), self._required("descriptor"), schema)
         return ArrowStreamReader(self._required("location"), self._required("descriptor"), schema, self.options)
 
     def writer(self, schema, overwrite):
         bad = unsupported_fields(schema)
         if bad:
             raise TypeError(f"column types not supported in Arrow streams: {', '.join(bad)}")
+        if is_flight(self._required("location")):
+            if overwrite:
+                raise ValueError("a Flight service cannot replace a dataset; overwrite is for file locations")
+            return FlightStreamWriter(self._flight(), self._required("descriptor"), schema, self.options)
         return ArrowStreamWriter(self._required("location"), self._required("descriptor"), schema, overwrite, self.options)
 
 
@@ -190,3 +208,61 @@ class ArrowStreamWriter(DataSourceArrowWriter):
 
     def abort(self, messages):
         DatasetStore(self.location).discard_write(self.descriptor, self.write_id)
+
+
+@dataclass
+class FlightEndpoint(InputPartition):
+    ticket: bytes
+    locations: list
+
+
+@dataclass
+class FlightCommit(WriterCommitMessage):
+    partition_id: int
+    n_rows: int
+    n_batches: int
+
+
+class FlightStreamReader(DataSourceReader):
+    """One task per Flight endpoint; see batchferry.sources.flight."""
+
+    def __init__(self, transport, descriptor, schema):
+        self.transport = transport
+        self.descriptor = descriptor
+        self.arrow_schema = to_arrow_schema(schema, timestamp_utc=True)
+
+    def partitions(self):
+        _, endpoints = self.transport.endpoints(self.descriptor)
+        return [FlightEndpoint(ticket, uris) for ticket, uris in endpoints]
+
+    def read(self, partition):
+        target = self.arrow_schema
+        for batch in self.transport.read_endpoint(partition.ticket, partition.locations):
+            batch = normalise(batch)
+            if set(batch.schema.names) != set(target.names):
+                raise ValueError(f"endpoint stream has columns {batch.schema.names}, dataset has {target.names}")
+            for f in target:
+                if not batch.schema.field(f.name).type.equals(f.type):
+                    raise ValueError(f"endpoint stream has {f.name} {batch.schema.field(f.name).type}, dataset has {f.type}")
+            yield conform(batch, target)
+
+
+class FlightStreamWriter(DataSourceArrowWriter):
+    """One DoPut stream per partition; a rejected upload fails the job."""
+
+    def __init__(self, transport, descriptor, schema, options):
+        self.transport = transport
+        self.descriptor = descriptor
+        self.arrow_schema = to_arrow_schema(schema, timestamp_utc=True)
+        self.max_rows = int(options.get("max_rows", DEFAULT_MAX_ROWS))
+
+    def write(self, iterator):
+        batches = (conform(b, self.arrow_schema) for b in iterator)
+        n_rows, n_batches = self.transport.put_stream(self.descriptor, self.arrow_schema, rebatch(batches, self.max_rows))
+        return FlightCommit(TaskContext.get().partitionId(), n_rows, n_batches)
+
+    def commit(self, messages):
+        return None
+
+    def abort(self, messages):
+        return None
