@@ -251,6 +251,7 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
     data_schema = StructType([df.schema[c] for c in data_cols])
     arrow_schema = to_arrow_schema(data_schema, timestamp_utc=True)
     write_id = write_id or _uuid.uuid4().hex
+    token = _uuid.uuid4().hex[:10]
     src = df.select(*data_cols, F.col(descriptor_col).alias("_descriptor"))
 
     def write(batches):
@@ -267,7 +268,7 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
                 part = batch.filter(pc.equal(names, name))
                 tables.setdefault(name, []).append(conform(part, arrow_schema))
         for name, parts in tables.items():
-            path = store.new_stream_path(name, write_id, pid, attempt)
+            path = store.new_stream_path(name, write_id, pid, attempt, token)
             entry = store.write_stream(path, arrow_schema, rebatch(parts, max_rows))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -290,10 +291,10 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
         )
     for name, entries in by_name.items():
         if store.has_write(name, write_id):
-            store.discard_unlisted(name, write_id, {e.path for e in store.endpoints(name)})
+            store.discard_unlisted(name, write_id, set(), token)
             continue
         store.publish(name, write_id, mode, arrow_schema, entries)
-        store.discard_unlisted(name, write_id, {e.path for e in entries})
+        store.discard_unlisted(name, write_id, {e.path for e in entries}, token)
     return sorted(by_name)
 
 

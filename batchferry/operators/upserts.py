@@ -1,7 +1,7 @@
 """Upserting records into a current-state table keyed by rec_id.
 
-The table is a series of complete snapshots (`v<n>/`, parquet) and a pointer
-file naming the current one.  A merge reads the current snapshot, combines it
+The table is a series of complete snapshots (`v<n>-<token>/`, parquet, each
+in a new folder) and a pointer file naming the current one.  A merge reads the current snapshot, combines it
 with the new rows, keeps the latest version of every key, writes the next
 snapshot and then moves the pointer by an atomic rename.  Readers follow the
 pointer, so they see the table before or after a merge, never a half-written
@@ -31,34 +31,39 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return best.select("rec_id", *[F.col(f"_v.{c}").alias(c) for c in ORDER]).select(*COLUMNS)
 
 
-def _current_version(target: str) -> int | None:
+def _current(target: str) -> tuple[int, str] | None:
+    """(version number, folder name) of the current snapshot, or None."""
     fs, root = open_location(target)
     info = fs.get_file_info(f"{root}/{POINTER}")
     if info.type.name == "NotFound":
         return None
     with fs.open_input_stream(f"{root}/{POINTER}") as f:
-        return int(f.read().decode())
+        name = f.read().decode().strip()
+    return int(name[1:].split("-")[0]), name
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    version = _current_version(target)
-    if version is None:
+    current = _current(target)
+    if current is None:
         raise FileNotFoundError(f"no table at {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/v{version}").select(*COLUMNS)
+    return spark.read.parquet(f"{target.rstrip('/')}/{current[1]}").select(*COLUMNS)
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> int:
     """Merge updates into the table at target (created when missing); returns
-    the new version number."""
-    version = _current_version(target)
+    the new version number.  Earlier snapshots are left in place."""
+    import uuid
+
+    current = _current(target)
     rows = updates.select(*COLUMNS)
-    if version is not None:
+    if current is not None:
         rows = read_current(spark, target).unionByName(rows)
-    nxt = 0 if version is None else version + 1
-    latest_per_key(rows).write.mode("overwrite").parquet(f"{target.rstrip('/')}/v{nxt}")
+    nxt = 0 if current is None else current[0] + 1
+    name = f"v{nxt}-{uuid.uuid4().hex[:12]}"
+    latest_per_key(rows).write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{name}")
     fs, root = open_location(target)
-    tmp = f"{root}/.pending-v{nxt}"
+    tmp = f"{root}/.pending-{name}"
     with fs.open_output_stream(tmp) as out:
-        out.write(str(nxt).encode())
+        out.write(name.encode())
     fs.move(tmp, f"{root}/{POINTER}")
     return nxt

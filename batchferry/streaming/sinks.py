@@ -1,11 +1,13 @@
 """Exactly-once sinks for Structured Streaming micro-batches.
 
-Every micro-batch is written into its own `batch_id=<n>` folder with
-overwrite, so a batch replayed after a stop (same id, same rows, as the
-checkpoint guarantees) replaces its own earlier attempt instead of adding to
-it.  Readers see:
-
-- append sinks: the union of all batch folders;
+Every attempt at a micro-batch writes into a new, uniquely named folder.
+When the write has finished, a marker `_committed/batch-<n>` naming that
+folder is published by an atomic rename.  A batch replayed after a stop
+(same id and rows, as the checkpoint guarantees) finds its marker and is
+skipped; an attempt that died before its marker stays invisible.  Nothing is
+ever deleted or overwritten.  Readers see:
+
+- append sinks: the union of the committed folders;
 - upsert sinks (stateful results in update mode): per key, the row from the
   highest batch id, which is the latest state of that key.
 """
@@ -38,9 +40,42 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
+def _markers(folder: str) -> tuple:
+    from batchferry.sources.store import open_location
+
+    fs, root = open_location(folder)
+    return fs, f"{root}/_committed"
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows idempotently."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Write one micro-batch's rows exactly once."""
+    import uuid
+
+    fs, markers = _markers(folder)
+    marker = f"{markers}/batch-{batch_id:012d}"
+    if fs.get_file_info(marker).type.name != "NotFound":
+        return
+    attempt = f"attempt-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{attempt}")
+    fs.create_dir(markers, recursive=True)
+    pending = f"{markers}/.pending-{attempt}"
+    with fs.open_output_stream(pending) as out:
+        out.write(attempt.encode())
+    fs.move(pending, marker)
+
+
+def committed_paths(folder: str) -> list[str]:
+    """Folders of all committed batches of a sink."""
+    import pyarrow.fs as pafs
+
+    fs, markers = _markers(folder)
+    infos = fs.get_file_info(pafs.FileSelector(markers, allow_not_found=True))
+    paths = []
+    for info in sorted(infos, key=lambda i: i.path):
+        if info.type == pafs.FileType.File and info.base_name.startswith("batch-"):
+            with fs.open_input_stream(info.path) as f:
+                paths.append(f"{folder.rstrip('/')}/{f.read().decode()}")
+    return paths
 
 
 def run_until_done(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
@@ -59,12 +94,10 @@ def run_until_done(stream: DataFrame, checkpoint: str, handler: Callable[[DataFr
 
 def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All rows of an append sink (empty with the given schema if nothing arrived)."""
-    try:
-        return spark.read.schema(schema).parquet(folder).select(*schema.names)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    paths = committed_paths(folder)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 def read_latest(spark: SparkSession, folder: str, schema: StructType, keys: list[str]) -> DataFrame:
