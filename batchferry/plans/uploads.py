@@ -303,3 +303,55 @@ def descriptor_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_datasets"), F.array_sort(F.collect_list("dataset_id")).alias("dataset_ids"))
         .where("n_datasets >= 2")
     )
+
+
+def upload_retry_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What retries cost per dataset: attempts beyond the one counted
+    committed attempt of each written partition, and the rows and bytes they
+    sent (nulls skipped), with the share of all sent bytes they make up."""
+    ups = upload_attempts(load(spark, data_dir, "uploads"))
+    counted = committed_upload_rows(spark, data_dir).select("upload_id", F.lit(True).alias("_counted"))
+    flagged = ups.join(counted, "upload_id", "left").withColumn("_extra", F.col("_counted").isNull())
+    out = flagged.groupBy("dataset_id").agg(
+        F.countDistinct("write_id", "partition_id").alias("n_partitions"),
+        F.sum(F.col("_extra").cast("long")).alias("n_uncounted_attempts"),
+        F.coalesce(F.sum(F.when(F.col("_extra"), F.col("n_rows"))), F.lit(0)).alias("rows_resent"),
+        F.coalesce(F.sum(F.when(F.col("_extra"), F.col("n_bytes"))), F.lit(0)).alias("bytes_resent"),
+        F.sum("n_bytes").alias("_all_bytes"),
+    )
+    return out.select(
+        "dataset_id",
+        "n_partitions",
+        "n_uncounted_attempts",
+        "rows_resent",
+        "bytes_resent",
+        F.when(F.col("_all_bytes") > 0, F.col("bytes_resent") / F.col("_all_bytes")).alias("wasted_byte_share"),
+    )
+
+
+def dataset_read_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered dataset: its distinct streams, how many can be read from
+    some service (a healthy listed location, or the home service when none is
+    listed), how many come from a committed upload, and how many are both."""
+    eps = load(spark, data_dir, "endpoints").select("endpoint_id", "upload_id", "dataset_id")
+    where = endpoint_location_failover(spark, data_dir).select("endpoint_id", "read_location_id")
+    status = upload_attempts(load(spark, data_dir, "uploads")).select("upload_id", "status")
+    streams = (
+        eps.join(where, "endpoint_id")
+        .groupBy("dataset_id", "upload_id")
+        .agg(F.max(F.col("read_location_id").isNotNull().cast("int")).alias("_readable"))
+        .join(status, "upload_id", "left")
+        .withColumn("_committed", (F.coalesce(F.col("status"), F.lit("")) == "committed").cast("int"))
+    )
+    per = streams.groupBy("dataset_id").agg(
+        F.count("*").alias("n_streams"),
+        F.sum("_readable").alias("n_readable"),
+        F.sum("_committed").alias("n_committed"),
+        F.sum(F.col("_readable") * F.col("_committed")).alias("n_readable_committed"),
+    )
+    return (
+        load(spark, data_dir, "datasets")
+        .select("dataset_id")
+        .join(per, "dataset_id", "left")
+        .select("dataset_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["n_streams", "n_readable", "n_committed", "n_readable_committed"]])
+    )
