@@ -1,6 +1,6 @@
 -- Hourly event-time counts per dataset of rows that arrived at most two hours after their window closed.
 WITH r AS (
-    SELECT *, make_timestamp(epoch_us(event_ts) - ((epoch_us(event_ts) % 3600000000) + 3600000000) % 3600000000) AS window_start
+    SELECT *, to_timestamp((epoch_us(event_ts) - ((epoch_us(event_ts) % 3600000000) + 3600000000) % 3600000000) / 1000000) AS window_start
     FROM records
 ), a AS (
     SELECT * FROM r WHERE epoch_us(ingest_ts) <= epoch_us(window_start) + 3 * 3600000000

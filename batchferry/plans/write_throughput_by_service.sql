@@ -2,7 +2,7 @@
 WITH u AS (
     SELECT DISTINCT ON (upload_id) * REPLACE (lower(trim(status)) AS status) FROM uploads
 ), c AS (
-    SELECT *, make_timestamp(epoch_us(started_at) - epoch_us(started_at) % 3600000000) AS hour,
+    SELECT *, to_timestamp((epoch_us(started_at) - epoch_us(started_at) % 3600000000) / 1000000) AS hour,
            coalesce((epoch_us(finished_at) - epoch_us(started_at)) / 1e6, 0.0) AS busy
     FROM u WHERE status = 'committed'
 )
