@@ -16,7 +16,6 @@ from batchferry.operators.datasets import concat, exchange, get, get_many, put,
 from batchferry.plans.records import RECORD_COLUMNS, valued
 from batchferry.plans.tables import load
 from batchferry.session import work_dir
-from batchferry.sources.store import DatasetStore
 
 DEFAULT_DATASET = 1007
 
@@ -146,6 +145,3 @@ def put_with_task_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     back = get(spark, location, "retried")
     return multiset_diff(rec, back, "dataset_id", RECORD_COLUMNS)
 
-
-def stored_streams(location: str, descriptor: str) -> int:
-    return len(DatasetStore(location).endpoints(descriptor))
