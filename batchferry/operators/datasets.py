@@ -44,16 +44,31 @@ def put(df: DataFrame, location: str, descriptor: str, mode: str = "append", max
     writer.mode(mode).save()
 
 
-def get(spark: SparkSession, location: str, descriptor: str, num_partitions: int | None = None, **options) -> DataFrame:
+def get(
+    spark: SparkSession,
+    location: str,
+    descriptor: str,
+    num_partitions: int | None = None,
+    schema: StructType | None = None,
+    **options,
+) -> DataFrame:
     """Read a dataset: one task per endpoint, or contiguous runs of endpoints
-    when num_partitions is given.  Fails if the dataset has no endpoints."""
+    when num_partitions is given.  Fails if the dataset has no endpoints, or
+    when an expected schema is given and the stored one differs in names or
+    types (nullability may differ)."""
     prepare(spark)
     reader = spark.read.format(FORMAT).option("location", location).option("descriptor", descriptor)
     if num_partitions:
         reader = reader.option("num_partitions", str(num_partitions))
     for key, value in options.items():
         reader = reader.option(key, str(value))
-    return reader.load()
+    df = reader.load()
+    if schema is not None:
+        stored = [(f.name, f.dataType) for f in df.schema.fields]
+        wanted = [(f.name, f.dataType) for f in schema.fields]
+        if stored != wanted:
+            raise ValueError(f"dataset {descriptor!r} has schema {stored}, expected {wanted}")
+    return df
 
 
 def concat(*dfs: DataFrame) -> DataFrame:
