@@ -1,11 +1,12 @@
 """Upserting records into a current-state table keyed by rec_id.
 
-The table is a series of complete snapshots (`v<n>-<token>/`, parquet, each
-in a new folder) and a pointer file naming the current one.  A merge reads the current snapshot, combines it
-with the new rows, keeps the latest version of every key, writes the next
-snapshot and then moves the pointer by an atomic rename.  Readers follow the
-pointer, so they see the table before or after a merge, never a half-written
-one; merging the same rows again gives the same table.
+The table is split into hash buckets of rec_id.  Each merge writes the
+buckets it touches into a new folder (`v<n>-<token>/bucket=<b>/`, parquet)
+and then publishes a small manifest naming, for every bucket, the folder that
+holds its current rows; the manifest replaces the pointer file `_CURRENT` by
+an atomic rename.  A merge therefore reads and rewrites only the buckets its
+updates fall in, readers always see a whole table (before or after a merge),
+nothing is deleted, and merging the same rows again gives the same table.
 
 Which version is latest: the greatest ingest_ts; ties go to the row that
 sorts last by event_ts, data, label, part_no, dataset_id, tag and body, with
@@ -16,6 +17,8 @@ struct, combined map-side before the shuffle by rec_id.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from batchferry.sources.store import open_location
 ORDER = ["ingest_ts", "event_ts", "data", "label", "part_no", "dataset_id", "tag", "body"]
 COLUMNS = ["rec_id", "dataset_id", "part_no", "label", "data", "event_ts", "ingest_ts", "tag", "body"]
 POINTER = "_CURRENT"
+BUCKETS = 64
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -31,39 +35,62 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return best.select("rec_id", *[F.col(f"_v.{c}").alias(c) for c in ORDER]).select(*COLUMNS)
 
 
-def _current(target: str) -> tuple[int, str] | None:
-    """(version number, folder name) of the current snapshot, or None."""
+def bucket_of(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _manifest(target: str) -> dict | None:
     fs, root = open_location(target)
-    info = fs.get_file_info(f"{root}/{POINTER}")
-    if info.type.name == "NotFound":
+    if fs.get_file_info(f"{root}/{POINTER}").type.name == "NotFound":
         return None
     with fs.open_input_stream(f"{root}/{POINTER}") as f:
-        name = f.read().decode().strip()
-    return int(name[1:].split("-")[0]), name
+        return json.loads(f.read().decode())
+
+
+def _paths(target: str, manifest: dict, buckets=None) -> list[str]:
+    base = target.rstrip("/")
+    chosen = manifest["parts"] if buckets is None else {b: manifest["parts"][b] for b in buckets if b in manifest["parts"]}
+    return [f"{base}/{folder}/bucket={b}" for b, folder in sorted(chosen.items(), key=lambda kv: int(kv[0]))]
+
+
+def _read(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*COLUMNS)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    current = _current(target)
-    if current is None:
+def read_current(spark: SparkSession, target: str, schema=None) -> DataFrame:
+    manifest = _manifest(target)
+    if manifest is None:
         raise FileNotFoundError(f"no table at {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/{current[1]}").select(*COLUMNS)
+    if schema is None:
+        first = _paths(target, manifest)[0]
+        schema = spark.read.parquet(first).select(*COLUMNS).schema
+    return _read(spark, _paths(target, manifest), schema)
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> int:
+def merge_latest(spark: SparkSession, updates: DataFrame, target: str, buckets: int = BUCKETS) -> int:
     """Merge updates into the table at target (created when missing); returns
-    the new version number.  Earlier snapshots are left in place."""
+    the new version number.  Only the buckets the updates fall in are read
+    and rewritten; earlier folders are left in place."""
     import uuid
 
-    current = _current(target)
-    rows = updates.select(*COLUMNS)
-    if current is not None:
-        rows = read_current(spark, target).unionByName(rows)
-    nxt = 0 if current is None else current[0] + 1
-    name = f"v{nxt}-{uuid.uuid4().hex[:12]}"
-    latest_per_key(rows).write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{name}")
+    manifest = _manifest(target) or {"version": -1, "buckets": buckets, "parts": {}}
+    buckets = manifest["buckets"]
+    rows = updates.select(*COLUMNS).withColumn("bucket", bucket_of("rec_id", buckets))
+    touched = sorted(str(r["bucket"]) for r in rows.select("bucket").distinct().collect())
+    current = _read(spark, _paths(target, manifest, touched), updates.select(*COLUMNS).schema)
+    merged = latest_per_key(current.unionByName(rows.drop("bucket"))).withColumn("bucket", bucket_of("rec_id", buckets))
+    version = manifest["version"] + 1
+    folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{target.rstrip('/')}/{folder}")
+    parts = dict(manifest["parts"])
+    for b in touched:
+        parts[b] = folder
+    new_manifest = {"version": version, "buckets": buckets, "parts": parts}
     fs, root = open_location(target)
-    tmp = f"{root}/.pending-{name}"
+    tmp = f"{root}/.pending-{folder}"
     with fs.open_output_stream(tmp) as out:
-        out.write(name.encode())
+        out.write(json.dumps(new_manifest).encode())
     fs.move(tmp, f"{root}/{POINTER}")
-    return nxt
+    return version
