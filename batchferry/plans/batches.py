@@ -78,7 +78,9 @@ DATA_MILLI = StructType(
 def _data_milli(frames):
     for frame in frames:
         scaled = frame["data"].astype("float64") * 1000.0
-        rounded = np.sign(scaled) * np.floor(np.abs(scaled) + 0.5)
+        whole = np.trunc(scaled)
+        # scaled - whole is exact in floating point, unlike |scaled| + 0.5.
+        rounded = whole + np.sign(scaled) * (np.abs(scaled - whole) >= 0.5)
         milli = rounded.astype("Int64")
         milli[scaled.isna()] = None
         yield frame[["rec_id", "label"]].assign(data_milli=milli)

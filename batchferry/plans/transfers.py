@@ -31,9 +31,10 @@ def descriptor_of(spark: SparkSession, data_dir: str, dataset_id: int) -> str:
     return row["descriptor"]
 
 
-def demo_round_trip(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
+def demo_round_trip(spark: SparkSession, data_dir: str, preview: bool = True) -> DataFrame:
     """Derive label = rec_id % 2 and keep data, write the rows as one dataset
-    (one stream per input partition), then read every endpoint once."""
+    (one stream per input partition), then read every endpoint once and show
+    a preview of ten rows."""
     rows = load(spark, data_dir, "records").select((F.col("rec_id") % 2).alias("label"), "data")
     location = fresh_store(spark, "demo")
     put(rows, location, "spark-flight-descriptor")
@@ -56,7 +57,7 @@ def put_records_dataset(spark: SparkSession, data_dir: str, dataset_id: int = DE
 def label_summary_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round-trip (label, data) through a dataset, then per parity label count
     rows and valued rows and sum data in integer hundredths."""
-    back = demo_round_trip(spark, data_dir)
+    back = demo_round_trip(spark, data_dir, preview=False)
     cents = F.round(F.col("data") * 100).cast("long")
     return back.groupBy("label").agg(
         F.count("*").alias("n_rows"),
