@@ -239,22 +239,32 @@ ROUTED_COMMIT = StructType(
 )
 
 
-def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int = 10000, mode: str = "append", write_id: str | None = None) -> list[str]:
+def put_routed(
+    df: DataFrame,
+    location: str,
+    descriptor_col: str,
+    max_rows: int = 10000,
+    mode: str = "append",
+    write_id: str | None = None,
+    rows_per_stream: int | None = None,
+) -> list[str]:
     """Write each row under the descriptor named in descriptor_col, in one job.
 
-    Every task writes one stream per descriptor present in its partition, so
-    a descriptor holding most of the rows is still spread over all tasks.
-    The driver collects only the per-stream listing (one small row per
-    stream) and publishes each descriptor's write atomically.  Returns the
-    descriptors written.  A given write_id is published at most once per
-    descriptor, which makes a replayed write (a streaming micro-batch run
-    again after a stop) a no-op.
+    Every task writes one stream per descriptor present in its partition,
+    streaming rows into it as they come, so a descriptor holding most of the
+    rows is still spread over all tasks.  With rows_per_stream, rows are first
+    laid out so that each descriptor gets about ceil(rows / rows_per_stream)
+    streams (a deterministic hash of the row picks one), which avoids one
+    small file per descriptor per task on large inputs.  The driver collects
+    only the per-stream listing and publishes each descriptor's write
+    atomically.  Returns the descriptors written.  A given write_id is
+    published at most once per descriptor, which makes a replayed write (a
+    streaming micro-batch run again after a stop) a no-op.
     """
     import uuid as _uuid
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    from batchferry.functions.batching import rebatch
     from batchferry.functions.schema import conform
     from batchferry.sources.store import StreamEntry
 
@@ -268,6 +278,13 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
     write_id = write_id or _uuid.uuid4().hex
     token = _uuid.uuid4().hex[:10]
     src = df.select(*data_cols, F.col(descriptor_col).alias("_descriptor"))
+    if rows_per_stream:
+        spread = src.groupBy("_descriptor").agg(
+            F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(rows_per_stream))).cast("long").alias("_spread")
+        )
+        n_streams = spread.agg(F.sum("_spread")).first()[0] or 1
+        salted = src.join(spread, "_descriptor").withColumn("_salt", F.pmod(F.xxhash64(*data_cols), F.col("_spread")))
+        src = salted.repartition(int(n_streams), "_descriptor", "_salt").select(*data_cols, "_descriptor")
 
     def write(batches):
         import pyarrow.compute as pc
@@ -276,19 +293,20 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
         store = DatasetStore(location)
         ctx = TaskContext.get()
         pid, attempt = ctx.partitionId(), ctx.attemptNumber()
-        tables: dict = {}
+        open_streams: dict = {}
         for batch in batches:
             names = batch.column("_descriptor")
             for name in pc.unique(names).to_pylist():
-                part = batch.filter(pc.equal(names, name))
-                tables.setdefault(name, []).append(conform(part, arrow_schema))
-        for name, parts in tables.items():
-            path = store.new_stream_path(name, write_id, pid, attempt, token)
-            entry = store.write_stream(path, arrow_schema, rebatch(parts, max_rows))
+                if name not in open_streams:
+                    path = store.new_stream_path(name, write_id, pid, attempt, token)
+                    open_streams[name] = store.open_stream(path, arrow_schema, max_rows)
+                open_streams[name].push(conform(batch.filter(pc.equal(names, name)), arrow_schema))
+        for name, stream in open_streams.items():
+            entry = stream.close()
             yield pa.RecordBatch.from_pydict(
                 {
                     "descriptor": [name],
-                    "path": [path],
+                    "path": [entry.path],
                     "partition_id": [pid],
                     "n_rows": [entry.n_rows],
                     "n_batches": [entry.n_batches],
@@ -315,7 +333,8 @@ def put_routed(df: DataFrame, location: str, descriptor_col: str, max_rows: int
 
 def get_many(spark: SparkSession, location: str, descriptors: list[str], descriptor_col: str = "descriptor") -> DataFrame:
     """Read several datasets of one schema in one job; each row carries the
-    descriptor it was stored under.  One task per endpoint."""
+    descriptor it was stored under.  Endpoints are spread over at most four
+    tasks per core, each read whole by one task."""
     from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
     from batchferry.functions.schema import conform, normalise, spark_compatible_schema
@@ -333,7 +352,7 @@ def get_many(spark: SparkSession, location: str, descriptors: list[str], descrip
     out_schema = StructType([StructField(descriptor_col, StringType(), False)] + data_schema.fields)
     target = to_arrow_schema(data_schema, timestamp_utc=True)
     endpoints = spark.createDataFrame(rows, "descriptor string, path string, n_rows long")
-    endpoints = endpoints.repartition(max(1, len(rows)))
+    endpoints = endpoints.repartition(max(1, min(len(rows), 4 * spark.sparkContext.defaultParallelism)))
 
     def read(batches):
         src = DatasetStore(location)

@@ -18,6 +18,7 @@ from batchferry.plans.tables import load
 from batchferry.session import work_dir
 
 DEFAULT_DATASET = 1007
+ROWS_PER_STREAM = 1_000_000
 
 
 def fresh_store(spark: SparkSession, name: str) -> str:
@@ -115,7 +116,7 @@ def dataset_round_trip_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = load(spark, data_dir, "records")
     location = fresh_store(spark, "verify")
     routed = rec.withColumn("_name", F.concat(F.lit("dataset-"), F.col("dataset_id").cast("string")))
-    names = put_routed(routed, location, "_name")
+    names = put_routed(routed, location, "_name", rows_per_stream=ROWS_PER_STREAM)
     back = get_many(spark, location, names).drop("descriptor")
     return multiset_diff(rec, back, "dataset_id", RECORD_COLUMNS)
 

@@ -196,3 +196,15 @@ def test_routed_put_and_replayed_write(spark, scratch):
     back = get_many(spark, scratch, names)
     assert back.count() == 60
     assert back.where("descriptor = 'set-1'").agg(F.min(F.col("id") % 3)).first()[0] == 1
+
+
+def test_routed_layout_bounds_streams_per_dataset(spark, scratch):
+    # One hot dataset with 500 rows and two small ones with 5 rows each.
+    hot = spark.range(0, 500, 1, 8).withColumn("name", F.lit("hot"))
+    small = spark.range(500, 510, 1, 8).withColumn("name", F.when(F.col("id") % 2 == 0, "even").otherwise("odd"))
+    names = put_routed(hot.unionByName(small), scratch, "name", rows_per_stream=100)
+    store = DatasetStore(scratch)
+    assert names == ["even", "hot", "odd"]
+    assert 1 < len(store.endpoints("hot")) <= 5
+    assert len(store.endpoints("even")) == 1 and len(store.endpoints("odd")) == 1
+    assert get_many(spark, scratch, names).count() == 510
