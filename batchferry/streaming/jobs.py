@@ -73,18 +73,17 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str, out_dir: str | No
     ddl = load(spark, data_dir, "datasets").select("dataset_id", "schema_ddl")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        payloads = batch.join(ddl, "dataset_id", "left").cache()
-        write_batch(payloads.select(*SEEN.names), f"{out}/seen", batch_id)
-        write_batch(payload_ops.decode_rows(payloads, ["dataset_id", "upload_id", "batch_index", "payload_id"]), f"{out}/rows", batch_id)
-        facts = payload_ops.inspect(payloads, keep=["payload_id", "upload_id", "dataset_id"])
+        write_batch(batch.select(*SEEN.names), f"{out}/seen", batch_id)
+        payloads = batch.join(ddl, "dataset_id", "left")
+        keys = ["dataset_id", "upload_id", "batch_index", "payload_id"]
+        decoded = payload_ops.decode_rows(payloads, keys, on_invalid="report").cache()
+        write_batch(decoded.where(F.col("reason").isNull()).drop("reason"), f"{out}/rows", batch_id)
         write_batch(
-            facts.where(F.col("status") != payload_ops.VALID).select(
-                "payload_id", "upload_id", "dataset_id", F.col("status").alias("reason")
-            ),
+            decoded.where(F.col("reason").isNotNull()).select("payload_id", "upload_id", "dataset_id", "reason"),
             f"{out}/quarantine",
             batch_id,
         )
-        payloads.unpersist()
+        decoded.unpersist()
 
     run_until_done(stream_table(spark, data_dir, "payloads"), f"{out}/_checkpoint", handle)
     winners = payload_ops.keep_first_copy(read_appended(spark, f"{out}/seen", SEEN)).select("payload_id")

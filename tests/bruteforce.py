@@ -132,3 +132,13 @@ def compacted(data_dir, max_rows=10000):
         e[1] += 1
         e[2] += sum(b.num_rows for b in parsed[1])
     return [(u, d, n, r, math.ceil(r / max_rows)) for u, (d, n, r) in per.items()]
+
+
+def quarantined(data_dir):
+    ddls = {d["dataset_id"]: d["schema_ddl"] for d in table(data_dir, "datasets")}
+    out = []
+    for p in kept(table(data_dir, "payloads")):
+        st, _ = status(p, ddls[p["dataset_id"]])
+        if st != "valid":
+            out.append((p["payload_id"], st))
+    return out

@@ -23,6 +23,18 @@ def test_decoded_rows(spark, data_dir):
     assert not compare.diff(jobs.stream_ingest_payloads(spark, data_dir), expected)
 
 
+def test_quarantine_holds_invalid_kept_payloads(spark, data_dir, tmp_path):
+    from batchferry.operators import payloads as ops
+    from batchferry.plans.tables import load
+
+    kept = ops.with_declared_schema(ops.keep_first_copy(load(spark, data_dir, "payloads")), load(spark, data_dir, "datasets"))
+    out_dir = f"file://{tmp_path}/decoded"
+    rows = payloads.decode_payloads(spark, kept, out_dir)
+    assert not compare.diff(rows, bruteforce.decoded_rows(data_dir))
+    quarantine = payloads.read_quarantine(spark, out_dir).select("payload_id", "reason")
+    assert not compare.diff(quarantine, bruteforce.quarantined(data_dir))
+
+
 def test_dataset_info(spark, data_dir):
     assert not compare.diff(payloads.dataset_info(spark, data_dir), bruteforce.dataset_info(data_dir))
 
