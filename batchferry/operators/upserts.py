@@ -1,6 +1,7 @@
 """Upserting records into a current-state table keyed by rec_id.
 
-The table is split into hash buckets of rec_id.  Each merge writes the
+The table is split into hash buckets of rec_id (the count is chosen from
+the first merge's size and then kept).  Each merge writes the
 buckets it touches into a new folder (`v<n>-<token>/bucket=<b>/`, parquet)
 and then publishes a small manifest naming, for every bucket, the folder that
 holds its current rows; the manifest replaces the pointer file `_CURRENT` by
@@ -12,7 +13,7 @@ Which version is latest: the greatest ingest_ts; ties go to the row that
 sorts last by event_ts, data, label, part_no, dataset_id, tag and body, with
 nulls lowest, NaN above every number and strings by code point.  This is the
 order Spark uses to compare structs, so the choice is one `max` over a
-struct, combined map-side before the shuffle by rec_id.
+struct, combined map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -27,12 +28,13 @@ from batchferry.sources.store import open_location
 ORDER = ["ingest_ts", "event_ts", "data", "label", "part_no", "dataset_id", "tag", "body"]
 COLUMNS = ["rec_id", "dataset_id", "part_no", "label", "data", "event_ts", "ingest_ts", "tag", "body"]
 POINTER = "_CURRENT"
-BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("rec_id").agg(F.max(F.struct(*ORDER)).alias("_v"))
-    return best.select("rec_id", *[F.col(f"_v.{c}").alias(c) for c in ORDER]).select(*COLUMNS)
+def latest_per_key(rows: DataFrame, *extra: str) -> DataFrame:
+    best = rows.groupBy(*extra, "rec_id").agg(F.max(F.struct(*ORDER)).alias("_v"))
+    return best.select(*extra, "rec_id", *[F.col(f"_v.{c}").alias(c) for c in ORDER]).select(*COLUMNS, *extra)
 
 
 def bucket_of(col: str, buckets: int):
@@ -69,18 +71,33 @@ def read_current(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return _read(spark, _paths(target, manifest), schema)
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, target: str, buckets: int = BUCKETS) -> int:
+def merge_latest(spark: SparkSession, updates: DataFrame, target: str, buckets: int | None = None) -> int:
     """Merge updates into the table at target (created when missing); returns
-    the new version number.  Only the buckets the updates fall in are read
-    and rewritten; earlier folders are left in place."""
+    the new version number.
+
+    The bucket count is fixed when the table is created: about one bucket per
+    ROWS_PER_BUCKET rows of the first merge, unless given.  Only the buckets
+    the updates fall in are read and rewritten.  The updates are first
+    reduced to one row per rec_id (combined map-side, so a key with many
+    versions never travels whole); then they and the current rows of the
+    touched buckets are shuffled once, by bucket, and grouping by
+    (bucket, rec_id) reuses that partitioning, so each task writes whole
+    buckets.  Earlier folders are left in place."""
+    import math
     import uuid
 
-    manifest = _manifest(target) or {"version": -1, "buckets": buckets, "parts": {}}
+    manifest = _manifest(target)
+    if manifest is None:
+        if buckets is None:
+            buckets = min(MAX_BUCKETS, max(1, math.ceil(updates.count() / ROWS_PER_BUCKET)))
+        manifest = {"version": -1, "buckets": buckets, "parts": {}}
     buckets = manifest["buckets"]
     rows = updates.select(*COLUMNS).withColumn("bucket", bucket_of("rec_id", buckets))
     touched = sorted(str(r["bucket"]) for r in rows.select("bucket").distinct().collect())
     current = _read(spark, _paths(target, manifest, touched), updates.select(*COLUMNS).schema)
-    merged = latest_per_key(current.unionByName(rows.drop("bucket"))).withColumn("bucket", bucket_of("rec_id", buckets))
+    latest = latest_per_key(rows, "bucket")
+    both = current.withColumn("bucket", bucket_of("rec_id", buckets)).unionByName(latest)
+    merged = latest_per_key(both.repartition(max(1, len(touched)), "bucket"), "bucket")
     version = manifest["version"] + 1
     folder = f"v{version}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{target.rstrip('/')}/{folder}")

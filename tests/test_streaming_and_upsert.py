@@ -70,5 +70,5 @@ def test_upsert_is_idempotent_and_order_free(spark, odd, tmp_path):
     parts = rec.randomSplit([0.3, 0.3, 0.4], seed=3)
     in_steps = f"file://{tmp_path}/steps"
     for part in reversed(parts):
-        merge_latest(spark, part, in_steps)
+        merge_latest(spark, part, in_steps, buckets=8)
     assert compare.as_multiset(read_current(spark, in_steps).collect()) == compare.as_multiset(expected)
