@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from batchferry.operators.kmeans import kmeans_assign
 from batchferry.plans import records, samples
 
 
@@ -120,6 +121,32 @@ def test_kmeans_laws(spark, sf001):
     assert sse <= 1.02 * best
 
 
+def test_kmeans_finds_separated_groups_across_partitions(spark):
+    # Made-up points: four tight groups far apart, spread over several
+    # partitions, with repeated points and one group of a single point.
+    rng = np.random.default_rng(1)
+    centres = np.array([[0.0, 0.0, 0.0], [50.0, 0.0, 0.0], [0.0, 50.0, 0.0], [0.0, 0.0, 50.0]])
+    sizes = [40, 25, 30, 1]
+    rows, truth = [], {}
+    for g, (c, m) in enumerate(zip(centres, sizes)):
+        for _ in range(m):
+            truth[len(rows)] = g
+            rows.append((len(rows), [float(v) for v in c + rng.normal(0, 0.5, 3)]))
+    rows += [(len(rows) + i, rows[i][1]) for i in range(5)]
+    truth.update({len(rows) - 5 + i: truth[i] for i in range(5)})
+    df = spark.createDataFrame(rows, "sample_id bigint, vec array<double>").repartition(3)
+    got = {r.sample_id: r.cluster for r in kmeans_assign(spark, df, 4, runs=5, seed=3).collect()}
+    assert got.keys() == truth.keys()
+    pairs = {(truth[i], got[i]) for i in truth}
+    assert len(pairs) == 4 and len({g for g, _ in pairs}) == 4 and len({c for _, c in pairs}) == 4
+
+
+def test_kmeans_needs_k_distinct_vectors(spark):
+    df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(6)], "sample_id bigint, vec array<double>")
+    with pytest.raises(ValueError):
+        kmeans_assign(spark, df, 2, runs=2, seed=0)
+
+
 def test_pca_matches_numpy(spark, sf001):
     _, _, x = valid_matrix(sf001)
     w, v = np.linalg.eigh(np.cov(x, rowvar=False))
