@@ -10,6 +10,7 @@ group is merged.
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -154,27 +155,35 @@ def approx_data_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 HEAVY_COUNTERS = 2000
 
 
-def _misra_gries(batches):
+FOLD_CACHE = 100_000
+
+
+def _misra_gries(batches, limit: int = HEAVY_COUNTERS):
     """Per-partition frequent-item summary over folded tags with at most
-    HEAVY_COUNTERS counters; each count is low by at most rows/(counters+1)."""
+    `limit` counters (Misra-Gries, weighted form).  Each Arrow batch is
+    first counted by raw spelling in Arrow; only distinct spellings are folded
+    and added.  When more than `limit` tags are held, the count of the
+    (limit+1)-th largest is subtracted from all and those left at zero are
+    dropped, so every count is low by at most rows/(limit+1)."""
     counters: dict = {}
+    folded: dict = {}
     total = 0
     for batch in batches:
-        tags = batch.column("tag").to_pylist()
-        total += len(tags)
-        for raw in tags:
-            tag = fold(raw)
-            if tag is None:
+        total += batch.num_rows
+        spelled = pc.value_counts(batch.column("tag"))
+        for raw, n in zip(spelled.field("values").to_pylist(), spelled.field("counts").to_pylist()):
+            if raw is None:
                 continue
-            if tag in counters:
-                counters[tag] += 1
-            elif len(counters) < HEAVY_COUNTERS:
-                counters[tag] = 1
-            else:
-                for key in list(counters):
-                    counters[key] -= 1
-                    if counters[key] == 0:
-                        del counters[key]
+            if raw not in folded:
+                if len(folded) >= FOLD_CACHE:
+                    folded.clear()
+                folded[raw] = fold(raw)
+            tag = folded[raw]
+            if tag is not None:
+                counters[tag] = counters.get(tag, 0) + n
+        if len(counters) > limit:
+            cut = sorted(counters.values(), reverse=True)[limit]
+            counters = {t: c - cut for t, c in counters.items() if c > cut}
     names = list(counters) + [None]
     counts = [counters[n] for n in counters] + [total]
     yield pa.RecordBatch.from_pydict(

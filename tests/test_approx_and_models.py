@@ -68,6 +68,27 @@ def test_heavy_tags_meet_bounds(spark, data_dir):
         assert abs(c - exact[tag]) <= 0.001 * n
 
 
+def test_heavy_tag_summary_error_bound_when_counters_overflow():
+    import pyarrow as pa
+
+    # Made-up tags: a few frequent ones among many rare spellings, with
+    # case and white-space variants that fold together, over several batches.
+    rng = np.random.default_rng(4)
+    tags = [str(t) for t in rng.choice(["alpha", "Beta ", " gamma", "BETA", None, ""], 3000)]
+    tags += [f"rare-{i}" for i in range(900)]
+    rng.shuffle(tags)
+    tags = [None if t == "None" else t for t in tags]
+    batches = [pa.RecordBatch.from_pydict({"tag": tags[i : i + 250]}) for i in range(0, len(tags), 250)]
+    limit = 7
+    out = next(records._misra_gries(iter(batches), limit)).to_pylist()
+    est = {r["norm_tag"]: r["count"] for r in out if not r["is_total"]}
+    assert [r["count"] for r in out if r["is_total"]] == [len(tags)]
+    assert len(est) <= limit
+    exact = Counter(records.fold(t) for t in tags if t is not None and records.fold(t) is not None)
+    for tag, c in exact.items():
+        assert c - len(tags) / (limit + 1) <= est.get(tag, 0) <= c
+
+
 def test_sample_by_label_counts(spark, data_dir):
     per = Counter(r["label"] for r in record_rows(data_dir))
     kept = Counter(r.label for r in records.sample_by_label(spark, data_dir).collect())
