@@ -5,7 +5,9 @@ in a single task.  Instead each group's target rank is bracketed with a
 mergeable quantile summary (a partial aggregation), rows below the bracket are only
 counted, and the bracket is narrowed with a fresh sketch of the rows inside it
 until every group's band is small.  Only the final band is ranked with a
-window.  The result is exact: a bracket that misses its rank is widened back.
+window, over its distinct values and their counts, so a group made mostly of
+one repeated value is still one small task.  The result is exact: a bracket
+that misses its rank is widened back.
 """
 
 from __future__ import annotations
@@ -38,11 +40,13 @@ def lower_quantile(df: DataFrame, groups: list[str], value: str, q: float, out:
         if widest is None or widest <= band_rows:
             break
         state = _narrow(vals, state, groups, band_rows)
-    band = _in_band(vals, state, groups)
-    w = Window.partitionBy(*groups).orderBy("_v")
+    # Rank distinct values with their counts (combined map-side), so a band
+    # of many equal values, which no bracket can narrow, is one row.
+    band = _in_band(vals, state, groups).groupBy(*groups, "_k", "_v").agg(F.count("*").alias("_c"))
+    w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        band.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == F.col("_k"))
+        band.withColumn("_upto", F.sum("_c").over(w))
+        .where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k")))
         .select(*groups, F.col("_v").alias(out))
     )
 
