@@ -208,3 +208,28 @@ def test_routed_layout_bounds_streams_per_dataset(spark, scratch):
     assert 1 < len(store.endpoints("hot")) <= 5
     assert len(store.endpoints("even")) == 1 and len(store.endpoints("odd")) == 1
     assert get_many(spark, scratch, names).count() == 510
+
+
+def test_log_is_compacted_and_reads_stay_whole(tmp_path):
+    store = DatasetStore(f"file://{tmp_path}", compact_every=4)
+    schema = pa.schema([("x", pa.int64())])
+    published = []
+    for i in range(11):
+        path = store.new_stream_path("many", f"w{i}", 0, 0)
+        entry = store.write_stream(path, schema, [pa.record_batch([pa.array([i, i])], schema=schema)])
+        entry.partition_id = 0
+        store.publish("many", f"w{i}", "append", schema, [entry])
+        published.append(path)
+        visible = store.visible_entries("many")
+        assert len(visible) <= 5
+        assert [s.path for s in store.endpoints("many")] == published
+    names = os.listdir(f"{tmp_path}/many/_log")
+    assert sum(n.endswith("~checkpoint.json") for n in names) == 2
+    assert store.has_write("many", "w0") and store.has_write("many", "w10")
+    assert not store.has_write("many", "w11")
+
+    path = store.new_stream_path("many", "w-over", 0, 0)
+    entry = store.write_stream(path, schema, [pa.record_batch([pa.array([99])], schema=schema)])
+    entry.partition_id = 0
+    store.publish("many", "w-over", "overwrite", schema, [entry])
+    assert [s.path for s in store.endpoints("many")] == [path]
