@@ -5,21 +5,28 @@ When the write has finished, a marker `_committed/batch-<n>` naming that
 folder is published by an atomic rename.  A batch replayed after a stop
 (same id and rows, as the checkpoint guarantees) finds its marker and is
 skipped; an attempt that died before its marker stays invisible.  Nothing is
-ever deleted or overwritten.  Readers see:
+ever deleted or overwritten.  Every COMPACT_EVERY batches the markers so far
+are summarised in one `_committed/upto-<n>.json` list, so a reader opens that
+list and the few markers after it, not one file per batch ever run.  Readers
+see:
 
 - append sinks: the union of the committed folders;
 - upsert sinks (stateful results in update mode): per key, the row from the
-  highest batch id, which is the latest state of that key.
+  highest batch id, which is the latest state of that key (one `max_by` per
+  key, combined map-side, so a key updated in every batch is never gathered
+  whole).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+COMPACT_EVERY = 64
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of the service read as a stream of its files: a folder
@@ -62,20 +69,53 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     with fs.open_output_stream(pending) as out:
         out.write(attempt.encode())
     fs.move(pending, marker)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        _summarise(folder, batch_id)
 
 
-def committed_paths(folder: str) -> list[str]:
-    """Folders of all committed batches of a sink."""
+def _committed(folder: str) -> tuple[list[str], int]:
+    """Attempt folders of committed batches, and the highest batch id seen."""
+    import json
+
     import pyarrow.fs as pafs
 
     fs, markers = _markers(folder)
-    infos = fs.get_file_info(pafs.FileSelector(markers, allow_not_found=True))
-    paths = []
+    infos = [i for i in fs.get_file_info(pafs.FileSelector(markers, allow_not_found=True)) if i.type == pafs.FileType.File]
+    summaries = sorted(i.path for i in infos if i.base_name.startswith("upto-") and i.base_name.endswith(".json"))
+    names, upto = [], -1
+    if summaries:
+        with fs.open_input_stream(summaries[-1]) as f:
+            doc = json.loads(f.read().decode())
+        names, upto = list(doc["attempts"]), doc["upto"]
+    last = upto
     for info in sorted(infos, key=lambda i: i.path):
-        if info.type == pafs.FileType.File and info.base_name.startswith("batch-"):
+        if not info.base_name.startswith("batch-"):
+            continue
+        n = int(info.base_name[len("batch-") :])
+        if n > upto:
             with fs.open_input_stream(info.path) as f:
-                paths.append(f"{folder.rstrip('/')}/{f.read().decode()}")
-    return paths
+                names.append(f.read().decode())
+            last = max(last, n)
+    return names, last
+
+
+def _summarise(folder: str, batch_id: int) -> None:
+    """Publish the list of committed attempts up to batch_id (by rename)."""
+    import json
+
+    names, last = _committed(folder)
+    if last != batch_id:
+        return
+    fs, markers = _markers(folder)
+    pending = f"{markers}/.pending-upto-{batch_id:012d}"
+    with fs.open_output_stream(pending) as out:
+        out.write(json.dumps({"upto": batch_id, "attempts": names}).encode())
+    fs.move(pending, f"{markers}/upto-{batch_id:012d}.json")
+
+
+def committed_paths(folder: str) -> list[str]:
+    """Folders of all committed batches of a sink."""
+    return [f"{folder.rstrip('/')}/{name}" for name in _committed(folder)[0]]
 
 
 def run_until_done(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
@@ -106,5 +146,8 @@ def read_latest(spark: SparkSession, folder: str, schema: StructType, keys: list
 
     full = StructType(schema.fields + [StructField("batch_id", LongType())])
     rows = read_appended(spark, folder, full)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*schema.names)
+    values = [c for c in schema.names if c not in keys]
+    if not values:
+        return rows.select(*keys).distinct().select(*schema.names)
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.names)

@@ -72,3 +72,25 @@ def test_upsert_is_idempotent_and_order_free(spark, odd, tmp_path):
     for part in reversed(parts):
         merge_latest(spark, part, in_steps, buckets=8)
     assert compare.as_multiset(read_current(spark, in_steps).collect()) == compare.as_multiset(expected)
+
+
+def test_sink_markers_are_summarised_and_replays_skipped(spark, tmp_path, monkeypatch):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from batchferry.streaming import sinks
+
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 3)
+    folder = f"file://{tmp_path}/sink"
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType()), StructField("batch_id", LongType())])
+    for batch_id in range(8):
+        rows = [(batch_id % 2, batch_id, batch_id), (10 + batch_id, batch_id, batch_id)]
+        df = spark.createDataFrame(rows, schema)
+        sinks.write_batch(df, folder, batch_id)
+        sinks.write_batch(df, folder, batch_id)
+    markers = sorted(os.listdir(f"{tmp_path}/sink/_committed"))
+    assert [m for m in markers if m.startswith("upto-")] == ["upto-000000000002.json", "upto-000000000005.json"]
+    paths = sinks.committed_paths(folder)
+    assert len(paths) == 8 and [p.rsplit("/", 1)[1][:20] for p in paths] == [f"attempt-{b:012d}" for b in range(8)]
+    got = sinks.read_latest(spark, folder, StructType(schema.fields[:2]), ["k"]).collect()
+    assert sorted((r.k, r.v) for r in got) == [(0, 6), (1, 7)] + [(10 + b, b) for b in range(8)]
+    assert sinks.read_appended(spark, folder, schema).count() == 16
