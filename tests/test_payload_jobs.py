@@ -70,3 +70,19 @@ def test_merged_files_are_whole_streams(spark, sf001):
     total = sum(r.n_rows for r in listing)
     decoded = payloads.get_dataset_rows(spark, sf001).count()
     assert total == decoded
+
+
+def test_keep_first_copy_picks_earliest_then_smallest_id(spark):
+    import datetime as dt
+
+    from batchferry.operators import payloads as ops
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up copies: upload 1 batch 0 is a hot group with many copies, a
+    # null arrival time (sorted last) and an exact repeat of the winner.
+    rows = [(100 + i, 1, 0, t + dt.timedelta(seconds=5 + i % 7), bytes([i % 256])) for i in range(500)]
+    rows += [(7, 1, 0, None, b"late"), (50, 1, 0, t + dt.timedelta(seconds=5), b"win"), (50, 1, 0, t + dt.timedelta(seconds=5), b"win")]
+    rows += [(3, 1, 1, None, b"only-null"), (4, 1, 1, None, b"null-bigger"), (9, None, 0, t, b"no-upload")]
+    df = spark.createDataFrame(rows, "payload_id bigint, upload_id bigint, batch_index int, received_at timestamp, payload binary")
+    got = sorted((r.upload_id or -1, r.batch_index, r.payload_id, bytes(r.payload)) for r in ops.keep_first_copy(df.repartition(4)).collect())
+    assert got == [(-1, 0, 9, b"no-upload"), (1, 0, 50, b"win"), (1, 1, 3, b"only-null")]
