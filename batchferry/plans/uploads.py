@@ -204,6 +204,31 @@ def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every storage service with the uploads it received, how many committed
+    or failed, and when it last started and last committed one: a healthy
+    service that stopped committing long ago is silent."""
+    uploads = upload_attempts(load(spark, data_dir, "uploads"))
+    committed = _is("committed")
+    per = uploads.groupBy("location_id").agg(
+        F.count("*").alias("n_uploads"),
+        F.sum(committed.cast("long")).alias("n_committed"),
+        F.sum(_is("failed").cast("long")).alias("n_failed"),
+        F.max("started_at").alias("last_attempt_at"),
+        F.max(F.when(committed, F.col("finished_at"))).alias("last_commit_at"),
+    )
+    services = load(spark, data_dir, "services").select("location_id", "uri", "zone", "healthy")
+    return services.join(per, "location_id", "left").select(
+        "location_id",
+        "uri",
+        "zone",
+        "healthy",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["n_uploads", "n_committed", "n_failed"]],
+        "last_attempt_at",
+        "last_commit_at",
+    )
+
+
 def failed_attempt_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncommitted attempts that still left payloads behind."""
     ups = upload_attempts(load(spark, data_dir, "uploads"))
