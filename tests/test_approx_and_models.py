@@ -142,7 +142,12 @@ def test_kmeans_laws(spark, sf001):
     assert sse <= 1.02 * best
 
 
-def test_kmeans_finds_separated_groups_across_partitions(spark):
+@pytest.mark.parametrize("direct_limit", [0, 10**9])
+def test_kmeans_finds_separated_groups_across_partitions(spark, monkeypatch, direct_limit):
+    from batchferry.operators import kmeans
+
+    # 0 forces the Spark aggregation of partials; a large limit sums them on the driver.
+    monkeypatch.setattr(kmeans, "DIRECT_LIMIT", direct_limit)
     # Made-up points: four tight groups far apart, spread over several
     # partitions, with repeated points and one group of a single point.
     rng = np.random.default_rng(1)
