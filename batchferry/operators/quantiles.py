@@ -19,13 +19,25 @@ BAND_ROWS = 2_000_000
 MAX_PASSES = 4
 
 
-def lower_quantile(df: DataFrame, groups: list[str], value: str, q: float, out: str, band_rows: int = BAND_ROWS) -> DataFrame:
+def lower_quantile(
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    q: float,
+    out: str,
+    band_rows: int = BAND_ROWS,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Per group, the value at rank ceil(q * n) in ascending order (n = non-null
-    values).  Groups with no values are left out."""
+    values).  Groups with no values are left out.
+
+    counts, when given, holds the groups and their non-null counts as _n
+    (say from an aggregation the caller runs anyway), saving a pass."""
     vals = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    if counts is None:
+        counts = vals.groupBy(*groups).agg(F.count("*").alias("_n"))
     state = (
-        vals.groupBy(*groups)
-        .agg(F.count("*").alias("_n"))
+        counts.where(F.col("_n") > 0)
         .select(
             *groups,
             F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("_n"))).cast("long").alias("_k"),

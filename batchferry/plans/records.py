@@ -33,12 +33,19 @@ def late_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     maximum lag.  The median is exact without ranking a whole dataset in one
     task."""
     rec = load(spark, data_dir, "records").select("dataset_id", lag_seconds().alias("lag"))
-    stats = rec.groupBy("dataset_id").agg(
-        F.count("*").alias("n_rows"),
-        F.sum((F.col("lag") > 3600).cast("long")).alias("n_late"),
-        F.max("lag").alias("max_lag"),
+    # One row per dataset, kept so the median's rank targets come from the
+    # same pass instead of a second count over all records.
+    stats = (
+        rec.groupBy("dataset_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum((F.col("lag") > 3600).cast("long")).alias("n_late"),
+            F.max("lag").alias("max_lag"),
+            F.count("lag").alias("_n"),
+        )
+        .cache()
     )
-    median = lower_quantile(rec, ["dataset_id"], "lag", 0.5, "median_lag")
+    median = lower_quantile(rec, ["dataset_id"], "lag", 0.5, "median_lag", counts=stats.select("dataset_id", "_n"))
     return stats.join(median, "dataset_id", "left").select("dataset_id", "n_rows", "n_late", "median_lag", "max_lag")
 
 

@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchferry.operators.quantiles import lower_quantile
 
@@ -28,3 +29,13 @@ def test_lower_quantile_with_a_hot_repeated_value(spark, q):
     df = spark.createDataFrame(rows, "g bigint, v double").repartition(4)
     got = {r.g: r.m for r in lower_quantile(df, ["g"], "v", q, "m", band_rows=30).collect()}
     assert got == brute(rows, q)
+
+
+def test_lower_quantile_with_given_counts(spark):
+    rng = random.Random(5)
+    # Made-up values; group 2 has only nulls, so its given count is zero.
+    rows = [(1, rng.uniform(0, 100)) for _ in range(300)] + [(2, None)] * 3 + [(3, 7.0)] * 50
+    df = spark.createDataFrame(rows, "g bigint, v double").repartition(3)
+    counts = df.groupBy("g").agg(F.count("v").alias("_n"))
+    got = {r.g: r.m for r in lower_quantile(df, ["g"], "v", 0.5, "m", band_rows=40, counts=counts).collect()}
+    assert got == brute(rows, 0.5)
