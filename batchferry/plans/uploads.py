@@ -16,9 +16,17 @@ from batchferry.functions.text import fold_name, same_service_uri
 from batchferry.plans.tables import load
 
 
-def upload_attempts(uploads: DataFrame) -> DataFrame:
-    """One row per upload attempt, status trimmed and lower-cased."""
-    return uploads.dropDuplicates(["upload_id"]).withColumn("status", F.lower(F.trim("status")))
+def upload_attempts(uploads: DataFrame, *statuses: str) -> DataFrame:
+    """One row per upload attempt, status trimmed and lower-cased, optionally
+    only the attempts with one of the given statuses.
+
+    An upload line repeats only as a verbatim copy, so keeping the wanted
+    statuses before dropping the copies gives the same rows while the
+    deduplication sorts and shuffles only the kept ones."""
+    attempts = uploads.withColumn("status", F.lower(F.trim("status")))
+    if statuses:
+        attempts = attempts.where(F.col("status").isin(*statuses))
+    return attempts.dropDuplicates(["upload_id"])
 
 
 def _is(status: str):
@@ -49,7 +57,7 @@ def resume_interrupted_put(spark: SparkSession, data_dir: str) -> DataFrame:
 def committed_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one committed attempt that counts for each written partition: the
     lowest attempt number, then the earliest finish, then the lowest id."""
-    ups = upload_attempts(load(spark, data_dir, "uploads")).where(_is("committed"))
+    ups = upload_attempts(load(spark, data_dir, "uploads"), "committed")
     best = ups.groupBy("write_id", "partition_id").agg(
         F.min(
             F.struct(
@@ -107,7 +115,7 @@ def upload_attempt_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_upload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and aborted attempts grouped by error class and target service.
     The class is the first line's text before its first ':'."""
-    ups = upload_attempts(load(spark, data_dir, "uploads")).where(F.col("status").isin("failed", "aborted"))
+    ups = upload_attempts(load(spark, data_dir, "uploads"), "failed", "aborted")
     first_line = F.substring_index(F.col("error"), "\n", 1)
     error_class = F.when(first_line.contains(":"), F.trim(F.substring_index(first_line, ":", 1)))
     return (
@@ -133,7 +141,7 @@ def _seconds_between(start: str, end: str):
 def write_throughput_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly committed streams, rows, bytes and rows per second of upload time
     per target service."""
-    ups = upload_attempts(load(spark, data_dir, "uploads")).where(_is("committed"))
+    ups = upload_attempts(load(spark, data_dir, "uploads"), "committed")
     busy = F.coalesce(_seconds_between("started_at", "finished_at"), F.lit(0.0))
     out = (
         ups.withColumn("hour", _utc_hour("started_at"))
@@ -156,8 +164,7 @@ def dataset_size_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     services = load(spark, data_dir, "services")
     homes = load(spark, data_dir, "datasets").groupBy("location_id").agg(F.count("*").alias("n_home_datasets"))
     stored = (
-        upload_attempts(load(spark, data_dir, "uploads"))
-        .where(_is("committed"))
+        upload_attempts(load(spark, data_dir, "uploads"), "committed")
         .groupBy("location_id")
         .agg(
             F.count("*").alias("n_committed"),
@@ -184,8 +191,7 @@ def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last committed upload and last ingested record of every dataset."""
     datasets = load(spark, data_dir, "datasets")
     commits = (
-        upload_attempts(load(spark, data_dir, "uploads"))
-        .where(_is("committed"))
+        upload_attempts(load(spark, data_dir, "uploads"), "committed")
         .groupBy("dataset_id")
         .agg(F.max("finished_at").alias("last_commit_at"), F.countDistinct("upload_id").alias("n_committed"))
     )
