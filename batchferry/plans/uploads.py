@@ -237,9 +237,13 @@ def service_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_attempt_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncommitted attempts that still left payloads behind."""
-    ups = upload_attempts(load(spark, data_dir, "uploads"))
+    uploads = load(spark, data_dir, "uploads")
+    ups = upload_attempts(uploads)
     committed_parts = (
-        ups.where(_is("committed")).select("write_id", "partition_id").distinct().withColumn("sibling_committed", F.lit(True))
+        upload_attempts(uploads, "committed")
+        .select("write_id", "partition_id")
+        .distinct()
+        .withColumn("sibling_committed", F.lit(True))
     )
     left = load(spark, data_dir, "payloads").groupBy("upload_id").agg(F.countDistinct("batch_index").alias("n_payloads"))
     return (
