@@ -129,7 +129,8 @@ def mixed_spans(sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard:
     blocks = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))))
     first = F.greatest(F.col("block") * block, "start")
     spans = blocks.select("number", "block", "id", "text_hash", (first - F.col("block") * block).cast("int").alias("part"), (first - F.col("start")).alias("first_word"), (F.least((F.col("block") + 1) * block, F.col("start") + F.col("size")) - first).alias("n_words"))
-    return slots.join(spans, ["number", "block"])
+    # Spark takes the slots for as small as the draws; they are as many as the blocks.
+    return slots.hint("merge").join(spans, ["number", "block"])
 
 
 def mixed_blocks(docs: DataFrame, seed: int = 0, block: int = BLOCK, shard: int = SHARD, **how) -> DataFrame:
