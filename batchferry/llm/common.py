@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchferry.session import checkpoint_root, prepare
+from batchferry.session import checkpoint_root, prepare, work_dir
 
 #: The characters that separate words: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
@@ -28,6 +28,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """As settled(), but as a compressed table, for many rows."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def as_bytes(text: str) -> Column:
     """A text column as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchferry.llm.common import as_bytes, map_batches, settled, table
+from batchferry.llm.common import as_bytes, map_batches, stored, table
 
 LENGTH = 200
 #: Text is hashed in pieces of so many bytes, each with what follows for one string.
@@ -39,28 +39,36 @@ PIECE = 1 << 18
 ARRAY_BYTES, GROUP = 1 << 20, 4000
 
 
-def suffix_array(text: bytes, depth: int) -> np.ndarray:
-    """Places in text in the order of their suffixes, by `depth` bytes at least."""
+def suffix_array(text: bytes, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Places in text in the order of their suffixes, by `depth` bytes at least:
+    all places, or the wanted ones (a mask) and those that are needed for them."""
     codes, n = np.frombuffer(text, np.uint8), len(text)
     rises = np.sign(np.diff(codes.astype(np.int16), append=-1))
     # Within a run of one byte, the run's end decides.
     decided = np.minimum.accumulate(np.where(rises != 0, np.arange(n), n)[::-1])[::-1]
-    smaller = np.flatnonzero(rises[decided] > 0)
-    direct = np.array(sorted(smaller.tolist(), key=lambda i: text[i : i + depth]), np.int64)
+    smaller = rises[decided] > 0
+    if wanted is None:
+        wanted = np.ones(n, bool)
+    else:
+        # A larger suffix needs its successors up to the next smaller one.
+        latest = np.maximum.accumulate(np.where(wanted, np.arange(n), -1))
+        sorted_before = np.concatenate(([0], np.cumsum(smaller)))[:-1]
+        wanted = wanted | (latest >= 0) & (sorted_before == sorted_before[latest])
+    direct = np.array(sorted(np.flatnonzero(smaller & wanted).tolist(), key=lambda i: text[i : i + depth]), np.int64)
     own = codes[direct]
-    waiting: dict[int, list[np.ndarray]] = {int(codes[-1]): [np.array([n - 1])]}
+    waiting: dict[int, list[np.ndarray]] = {int(codes[-1]): [np.array([n - 1])]} if wanted[-1] else {}
     out = []
-    for byte in np.unique(codes).tolist():
+    for byte in np.unique(codes[wanted]).tolist():
         latest = np.concatenate(waiting.pop(byte, [np.empty(0, np.int64)]))
         bucket = []
         while len(latest):
             bucket.append(latest)
             before = latest[latest > 0] - 1
-            latest = before[codes[before] == byte]
+            latest = before[(codes[before] == byte) & wanted[before]]
         bucket = np.concatenate([*bucket, direct[np.searchsorted(own, byte) : np.searchsorted(own, byte, "right")]])
         out.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[codes[before] > byte]
+        before = before[(codes[before] > byte) & wanted[before]]
         before = before[np.argsort(codes[before], kind="stable")]
         first, starts = np.unique(codes[before], return_index=True)
         for code, part in zip(first.tolist(), np.split(before, starts[1:]), strict=False):
@@ -84,10 +92,11 @@ def repeats_in(segments: list[bytes], length: int) -> list[np.ndarray]:
     """For each segment, where strings start that occur elsewhere in the segments."""
     text, sizes = b"".join(segments), np.array([len(s) for s in segments])
     ends = np.cumsum(sizes)
-    order = suffix_array(text, length)
+    starts = np.arange(len(text)) + length <= np.repeat(ends, sizes)
+    order = suffix_array(text, length, starts)
     run = np.concatenate(([0], np.cumsum(~shares_prefix(text, order, length))))
     segment = np.searchsorted(ends, order, "right")
-    inside = order + length <= ends[segment]
+    inside = starts[order]
     order, run, segment = order[inside], run[inside], segment[inside]
     again = np.bincount(run)[run] > 1
     places, segment = order[again] - (ends - sizes)[segment[again]], segment[again]
@@ -117,6 +126,12 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Texts with what names them.  Both joins with texts start from the same
+    table, so that Spark shuffles it once."""
+    return docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), as_bytes("text").alias("text"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFrame:
     """Bytes of docs (doc_id, text) that repeated strings cover: doc_id,
     text_hash and spans, an array of (start, stop) in no order, which may overlap.
@@ -140,17 +155,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
 
     # Two scans cost less than keeping all anchors: most occur once.
     common = map_batches(rows.select("text"), keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = settled(map_batches(rows, places, "key long, whole long, id long, text_hash long, start long, stop long").join(common.hint("merge"), "key"))
+    found = stored(map_batches(rows, places, "key long, whole long, id long, text_hash long, start long, stop long").join(common.hint("merge"), "key"), "anchors")
 
     contents = found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "start", "stop")).alias("one"))
     again = found.join(contents.where("n > 1").select("key", "whole"), ["key", "whole"]).select("id", "text_hash", "start", "stop")
     sizes = contents.groupBy("key").agg(F.count("*").alias("segments")).where("segments > 1")
     mixed = contents.join(sizes, "key").select("one.*", "key", "segments", (F.col("n") == 1).alias("open"))
-    wanted = mixed.groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "segments", "open", "start", "stop")).alias("cuts"))
-    texts = rows.withColumnsRenamed({"id": "own_id", "text_hash": "own_hash"})
-    texts = texts.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
-    cut = texts.select("id", "text_hash", "text", F.explode("cuts").alias("cut")).select("id", "text_hash", "cut.*", F.substring("text", F.col("cut.start").cast("int") + 1, (F.col("cut.stop") - F.col("cut.start")).cast("int")).alias("segment"))
-    cut = settled(cut)
+
+    def cut(some: DataFrame) -> DataFrame:
+        """The segments' text."""
+        wanted = some.groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "open", "start", "stop")).alias("cuts"))
+        texts = keyed(docs).join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
+        segment = F.substring("text", F.col("cut.start").cast("int") + 1, (F.col("cut.stop") - F.col("cut.start")).cast("int"))
+        return texts.select("id", "text_hash", "text", F.explode("cuts").alias("cut")).select("cut.key", "id", "text_hash", "cut.open", "cut.start", segment.alias("segment"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(own: list[tuple]) -> pa.RecordBatch:
@@ -174,11 +191,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
         if own:
             yield spans(own)
 
-    few = cut.where(F.col("segments") <= group).select("key", "id", "text_hash", "open", "start", "segment").repartition("key").sortWithinPartitions("key")
+    few = cut(mixed.where(F.col("segments") <= group)).repartition("key").sortWithinPartitions("key")
     searched = few.mapInArrow(search, "id long, text_hash long, start long, stop long")
 
     at = F.explode(F.sequence(F.lit(0), F.octet_length("segment") - length)).alias("at")
-    strings = cut.where(F.col("segments") > group).select("id", "text_hash", "open", "start", "segment", at)
+    strings = cut(mixed.where(F.col("segments") > group)).select("id", "text_hash", "open", "start", "segment", at)
     string = F.substring("segment", F.col("at") + 1, length)
     strings = strings.select("id", "text_hash", "open", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b"))
     twice = strings.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
@@ -192,8 +209,7 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """For every row of docs (doc_id, text) what the spans leave: doc_id, n_bytes,
     n_removed, n_spans (removed runs) and kept, as bytes, since a span may cut a
     character.  A null text is an empty one."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), as_bytes("text").alias("text"))
-    rows = rows.join(spans, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left")
+    rows = keyed(docs).join(spans, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []

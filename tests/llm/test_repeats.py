@@ -26,7 +26,11 @@ def test_suffix_array_is_sorted():
     for alphabet in (b"a", b"ab", b"abcz\x00\xff"):
         for n in (1, 2, 3, 50, 400):
             text = bytes(rng.choice(alphabet) for _ in range(n))
-            assert repeats.suffix_array(text, n).tolist() == sorted(range(n), key=lambda i: text[i:])
+            order = sorted(range(n), key=lambda i: text[i:])
+            assert repeats.suffix_array(text, n).tolist() == order
+            wanted = repeats.np.array([rng.random() < 0.3 for _ in range(n)])
+            some = repeats.suffix_array(text, n, wanted).tolist() if wanted.any() else []
+            assert some == [i for i in order if i in set(some)] and set(repeats.np.flatnonzero(wanted)) <= set(some)
 
 
 @pytest.mark.parametrize("group", [3, 4000])
