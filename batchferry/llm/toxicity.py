@@ -25,6 +25,8 @@ from batchferry.llm.common import as_bytes, map_batches, table
 ORDER, BITS = 5, 20
 #: At most so many labelled texts are fitted, those whose id has the smallest hash.
 MAX_LABELLED = 10_000
+#: N-grams that the fit looks at together.
+PART = 1 << 20
 #: A text is rejected from this score on.
 THRESHOLD = 0.3
 
@@ -57,29 +59,47 @@ def fit(toxic: np.ndarray, texts: list[np.ndarray], steps: int = 60) -> Model:
     size, share = 1 << BITS, float(np.mean(toxic)) if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return Model(np.zeros(size, np.float32), 20.0 * (2 * share - 1))
-    lengths = np.array([len(t) for t in texts])
-    flat, row = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
-    seen = np.bincount(flat, minlength=size)
-    positive = np.bincount(flat[toxic[row] == 1], minlength=size)
-    n_positive, n = toxic.sum(), len(toxic)
-    ratio = np.log((positive + 0.5) / (n_positive + 1)) - np.log((seen - positive + 0.5) / (n - n_positive + 1))
+    lengths, flat = np.array([len(t) for t in texts]), np.concatenate(texts).astype(np.int32, copy=False)
+    n, n_toxic = len(toxic), int(toxic.sum())
+    # The texts are worked through in parts, so that memory stays near the n-grams' own.
+    ends = np.cumsum(lengths)
+    parts, first = [], 0
+    while first < n:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] - lengths[first] + PART, "right")))
+        parts.append((slice(first, last), slice(ends[first] - lengths[first], ends[last - 1])))
+        first = last
+
+    def sums(of_texts: np.ndarray, size: int) -> np.ndarray:
+        """For each n-gram the sum over its texts."""
+        out = np.zeros(size)
+        for own, grams in parts:
+            out += np.bincount(flat[grams], np.repeat(of_texts[own], lengths[own]), minlength=size)
+        return out
+
+    seen, positive = sums(np.ones(n), size), sums(toxic.astype(float), size)
+    ratio = np.log((positive + 0.5) / (n_toxic + 1)) - np.log((seen - positive + 0.5) / (n - n_toxic + 1))
     # An n-gram of a single text tells nothing about others.
     ratio[seen < 2] = 0
-    keep = ratio[flat] != 0
-    flat, row = flat[keep], row[keep]
-    used, flat = np.unique(flat, return_inverse=True)
-    value = ratio[used][flat]
+    # The n-grams that count are numbered anew, from 1; all others are 0.
+    used = np.append(0, np.flatnonzero(ratio))
+    number = np.zeros(size, np.int32)
+    number[used[1:]] = np.arange(1, len(used))
+    for _, grams in parts:
+        flat[grams] = number[flat[grams]]
+    ratio = np.append(0.0, ratio[used[1:]])
     weight, bias = np.zeros(len(used)), float(np.log(share / (1 - share)))
     mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):
-        z = bias + np.bincount(row, weight[flat] * value, minlength=n)
-        miss = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic
-        slope = np.append(np.bincount(flat, miss[row] * value, minlength=len(used)) / n + 1e-4 * weight, miss.mean())
+        scaled, z = weight * ratio, np.empty(n)
+        for own, grams in parts:
+            z[own] = np.bincount(np.repeat(np.arange(own.stop - own.start), lengths[own]), scaled[flat[grams]], minlength=own.stop - own.start)
+        miss = 1 / (1 + np.exp(-np.clip(z + bias, -30, 30))) - toxic
+        slope = np.append(sums(miss, len(used)) * ratio / n + 1e-4 * weight, miss.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
         weight, bias = weight - move[:-1], bias - move[-1]
     weights = np.zeros(size, np.float32)
-    weights[used] = weight * ratio[used]
+    weights[used[1:]] = (weight * ratio)[1:]
     return Model(weights, float(bias))
 
 
