@@ -67,14 +67,6 @@ def parse_stream(buf) -> tuple[pa.Schema, list[pa.RecordBatch]]:
     return reader.schema, batches
 
 
-def try_parse(buf):
-    """(schema, batches) for a complete stream, else None."""
-    try:
-        return parse_stream(buf)
-    except StreamError:
-        return None
-
-
 def type_class(t: pa.DataType) -> str:
     """Coarse type name used in schema reports."""
     if pa.types.is_int32(t):

@@ -38,11 +38,6 @@ def fold_name(s: pd.Series) -> pd.Series:
     return s.map(lambda v: fold(v, drop_trailing_slash=True) if isinstance(v, str) else None)
 
 
-@pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
-
-
 def same_service_uri(col: Column) -> Column:
     """URIs name the same service when equal after lower-casing and dropping
     one trailing '/'."""

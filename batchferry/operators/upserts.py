@@ -29,7 +29,6 @@ ORDER = ["ingest_ts", "event_ts", "data", "label", "part_no", "dataset_id", "tag
 COLUMNS = ["rec_id", "dataset_id", "part_no", "label", "data", "event_ts", "ingest_ts", "tag", "body"]
 POINTER = "_CURRENT"
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 
 def latest_per_key(rows: DataFrame, *extra: str) -> DataFrame:
@@ -71,13 +70,14 @@ def read_current(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return _read(spark, _paths(target, manifest), schema)
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, target: str, buckets: int | None = None) -> int:
+def merge_latest(spark: SparkSession, updates: DataFrame, target: str, buckets: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Merge updates into the table at target (created when missing); returns
     the new version number.
 
-    The bucket count is fixed when the table is created: about one bucket per
-    ROWS_PER_BUCKET rows of the first merge, unless given.  Only the buckets
-    the updates fall in are read and rewritten.  The updates are first
+    A table has about one bucket per rows_per_bucket rows, unless `buckets` is
+    given.  Once its buckets hold twice as many, the merge deals all rows into
+    more of them; otherwise only the buckets that the updates fall in are read
+    and rewritten.  The updates are first
     reduced to one row per rec_id (combined map-side, so a key with many
     versions never travels whole); then they and the current rows of the
     touched buckets are shuffled once, by bucket, and grouping by
@@ -86,22 +86,25 @@ def merge_latest(spark: SparkSession, updates: DataFrame, target: str, buckets:
     import math
     import uuid
 
-    manifest = _manifest(target)
-    if manifest is None:
-        if buckets is None:
-            buckets = min(MAX_BUCKETS, max(1, math.ceil(updates.count() / ROWS_PER_BUCKET)))
-        manifest = {"version": -1, "buckets": buckets, "parts": {}}
-    buckets = manifest["buckets"]
+    manifest = _manifest(target) or {"version": -1, "buckets": 0, "parts": {}}
+    whole = _read(spark, _paths(target, manifest), updates.select(*COLUMNS).schema)
+    # Stored rows are counted from the files' footers.
+    wanted = buckets or math.ceil((whole.count() + updates.count()) / rows_per_bucket) or 1
+    regrow = wanted >= 2 * manifest["buckets"] if buckets is None else wanted != manifest["buckets"]
+    buckets = wanted if regrow else manifest["buckets"]
     rows = updates.select(*COLUMNS).withColumn("bucket", bucket_of("rec_id", buckets))
-    touched = sorted(str(r["bucket"]) for r in rows.select("bucket").distinct().collect())
-    current = _read(spark, _paths(target, manifest, touched), updates.select(*COLUMNS).schema)
+    filled = rows.select("bucket")
+    if regrow:
+        filled = filled.unionByName(whole.select(bucket_of("rec_id", buckets).alias("bucket")))
+    touched = sorted(str(r["bucket"]) for r in filled.distinct().collect())
+    current = whole if regrow else _read(spark, _paths(target, manifest, touched), whole.schema)
     latest = latest_per_key(rows, "bucket")
     both = current.withColumn("bucket", bucket_of("rec_id", buckets)).unionByName(latest)
     merged = latest_per_key(both.repartition(max(1, len(touched)), "bucket"), "bucket")
     version = manifest["version"] + 1
     folder = f"v{version}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{target.rstrip('/')}/{folder}")
-    parts = dict(manifest["parts"])
+    parts = {} if regrow else dict(manifest["parts"])
     for b in touched:
         parts[b] = folder
     new_manifest = {"version": version, "buckets": buckets, "parts": parts}

@@ -163,24 +163,25 @@ def _feed_samples(tensors):
             "n_rows": [n],
             "width": [features.shape[1]],
             "first_sample_id": [int(t["sample_id"][0])],
-            "n_labelled": [int(t["labelled"].sum())],
+            "n_labelled": [int((t["label"] >= 0).sum())],
         }
 
 
 def tensor_feed_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
     """Valid samples fed per shard (one shard per task), ordered by sample_id,
-    as mini-batches of float32 (n, 64) tensors; invalid vectors go to a side
+    as mini-batches of float32 (n, 64) tensors with their labels (n,), -1 where
+    a sample has none; invalid vectors go to a side
     table with their reason."""
     samples = load(spark, data_dir, "samples").withColumn("_problem", feature_problem())
     samples.where(F.col("_problem").isNotNull()).select("sample_id", F.col("_problem").alias("reason")).write.parquet(
         work_dir(spark, "rejected_samples")
     )
     valid = samples.where(F.col("_problem").isNull()).select(
-        "shard", "sample_id", "features", F.col("label").isNotNull().alias("labelled")
+        "shard", "sample_id", "features", F.coalesce("label", F.lit(-1)).alias("label")
     )
     shards = (valid.agg(F.max("shard")).first()[0] or 0) + 1
     placed = valid.repartitionById(shards, F.col("shard")).sortWithinPartitions("sample_id")
-    return ops.map_tensors(placed, _feed_samples, FEED_OUT, ["sample_id", "features", "labelled"], batch_size)
+    return ops.map_tensors(placed, _feed_samples, FEED_OUT, ["sample_id", "features", "label"], batch_size)
 
 
 RECORD_FEED_OUT = StructType(

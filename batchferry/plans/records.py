@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from batchferry.functions.text import fold, fold_tag
 from batchferry.operators.quantiles import lower_quantile
 from batchferry.plans.tables import load
+from batchferry.session import checkpoint_root, work_dir
 
 RECORD_COLUMNS = ["rec_id", "dataset_id", "part_no", "label", "data", "event_ts", "ingest_ts", "tag", "body"]
 SEED = 20260302
@@ -208,8 +209,10 @@ def approx_heavy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         [StructField("norm_tag", StringType()), StructField("count", LongType()), StructField("is_total", BooleanType())]
     )
     summaries = rec.mapInArrow(_misra_gries, schema)
-    merged = summaries.groupBy("is_total", "norm_tag").agg(F.sum("count").alias("count"))
-    n_rows = rec.count()
+    checkpoint_root(spark)
+    # Bounded summaries; the row count comes with them, so the table is read once.
+    merged = summaries.groupBy("is_total", "norm_tag").agg(F.sum("count").alias("count")).checkpoint()
+    n_rows = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
     return merged.where(~F.col("is_total") & (F.col("count") >= F.lit(0.0075 * n_rows))).select(
         "norm_tag", F.col("count").cast("double").alias("approx_count")
     )
@@ -225,7 +228,6 @@ def upsert_records_latest(spark: SparkSession, data_dir: str, target: str | None
     """Merge all records into a current-state table holding the latest
     version of each rec_id, and read the table."""
     from batchferry.operators.upserts import merge_latest, read_current
-    from batchferry.session import work_dir
 
     target = target or work_dir(spark, "records_latest")
     merge_latest(spark, load(spark, data_dir, "records"), target)

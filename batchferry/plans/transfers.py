@@ -38,8 +38,8 @@ def demo_round_trip(spark: SparkSession, data_dir: str, preview: bool = True) ->
     a preview of ten rows."""
     rows = load(spark, data_dir, "records").select((F.col("rec_id") % 2).alias("label"), "data")
     location = fresh_store(spark, "demo")
-    put(rows, location, "spark-flight-descriptor")
-    back = get(spark, location, "spark-flight-descriptor")
+    put(rows, location, "labelled-rows")
+    back = get(spark, location, "labelled-rows")
     if preview:
         back.show(10)
     return back
@@ -121,29 +121,15 @@ def dataset_round_trip_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiset_diff(rec, back, "dataset_id", RECORD_COLUMNS)
 
 
-def retries_allowed(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        inner = master[master.find("[") + 1 : master.find("]")] if "[" in master else ""
-        return "," in inner and int(inner.split(",")[1]) > 1
-    return int(spark.conf.get("spark.task.maxFailures", "4")) > 1
-
-
 def put_with_task_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all records while the first attempt of every task fails after its
-    stream was uploaded, then state what the stored dataset holds.
-
-    When the session retries tasks, the failure is a real task failure and
-    Spark runs a second attempt.  Otherwise each task uploads its stream
-    twice, abandoning the first copy, which leaves the same orphan file a
-    failed attempt would.  Either way only one stream per partition is
-    published, so the stored rows equal the input: the result has one row per
-    dataset with zero missing and zero extra rows.
-    """
+    """Put all records as one dataset and state what it holds.
+
+    A task that fails is retried, and each attempt uploads a stream of its own;
+    only one stream per partition is published.  So whatever failed on the way,
+    the result has one row per dataset with no missing and no extra rows."""
     rec = load(spark, data_dir, "records")
     location = fresh_store(spark, "retries")
-    option = "fail_attempts_below" if retries_allowed(spark) else "reupload_attempts"
-    put(rec, location, "retried", **{option: 1})
+    put(rec, location, "retried")
     back = get(spark, location, "retried")
     return multiset_diff(rec, back, "dataset_id", RECORD_COLUMNS)
 

@@ -13,7 +13,5 @@ WITH u AS (
 SELECT dataset_id,
        count(DISTINCT (write_id, partition_id)) AS n_partitions,
        count(*) FILTER (WHERE extra) AS n_uncounted_attempts,
-       coalesce(sum(n_rows) FILTER (WHERE extra), 0)::BIGINT AS rows_resent,
-       coalesce(sum(n_bytes) FILTER (WHERE extra), 0)::BIGINT AS bytes_resent,
-       CASE WHEN sum(n_bytes) > 0 THEN coalesce(sum(n_bytes) FILTER (WHERE extra), 0) / sum(n_bytes) END AS wasted_byte_share
+       coalesce(sum(n_rows) FILTER (WHERE extra), 0)::BIGINT AS rows_resent
 FROM f GROUP BY dataset_id

@@ -342,25 +342,15 @@ def descriptor_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_retry_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What retries cost per dataset: attempts beyond the one counted
-    committed attempt of each written partition, and the rows and bytes they
-    sent (nulls skipped), with the share of all sent bytes they make up."""
+    committed attempt of each written partition, and the rows they sent (nulls
+    skipped).  Bytes are logged for committed attempts only, so they can't tell."""
     ups = upload_attempts(load(spark, data_dir, "uploads"))
     counted = committed_upload_rows(spark, data_dir).select("upload_id", F.lit(True).alias("_counted"))
     flagged = ups.join(counted, "upload_id", "left").withColumn("_extra", F.col("_counted").isNull())
-    out = flagged.groupBy("dataset_id").agg(
+    return flagged.groupBy("dataset_id").agg(
         F.countDistinct("write_id", "partition_id").alias("n_partitions"),
         F.sum(F.col("_extra").cast("long")).alias("n_uncounted_attempts"),
         F.coalesce(F.sum(F.when(F.col("_extra"), F.col("n_rows"))), F.lit(0)).alias("rows_resent"),
-        F.coalesce(F.sum(F.when(F.col("_extra"), F.col("n_bytes"))), F.lit(0)).alias("bytes_resent"),
-        F.sum("n_bytes").alias("_all_bytes"),
-    )
-    return out.select(
-        "dataset_id",
-        "n_partitions",
-        "n_uncounted_attempts",
-        "rows_resent",
-        "bytes_resent",
-        F.when(F.col("_all_bytes") > 0, F.col("bytes_resent") / F.col("_all_bytes")).alias("wasted_byte_share"),
     )
 
 

@@ -13,7 +13,8 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _lock = threading.Lock()
-_prepared: set[int] = set()
+_shipped: set[str] = set()
+_registered: set[str] = set()
 
 PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
@@ -57,34 +58,48 @@ def _zip_package(target_dir: str) -> str:
 def prepare(spark: SparkSession) -> SparkSession:
     """Make the package importable on executors and register the data source.
 
-    Runs once per SparkContext.  Workers started outside the repository do not
+    The package is shipped once per application; the data source belongs to the
+    session, so every session registers it.  Workers started outside the repository do not
     have the package on their path, so it is shipped as a zip with addPyFile.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
     with _lock:
-        if key in _prepared:
-            return spark
-        shipped = sc.getConf().get("spark.submit.pyFiles", "") or ""
-        if "batchferry" not in shipped:
-            sc.addPyFile(_zip_package(tempfile.mkdtemp(prefix="batchferry-zip-")))
-        from batchferry.sources.arrowstream import ArrowStreamSource
-
-        spark.dataSource.register(ArrowStreamSource)
-        _prepared.add(key)
+        if sc.applicationId not in _shipped:
+            shipped = sc.getConf().get("spark.submit.pyFiles", "") or ""
+            if "batchferry" not in shipped:
+                sc.addPyFile(_zip_package(tempfile.mkdtemp(prefix="batchferry-zip-")))
+            _shipped.add(sc.applicationId)
+        session = spark._jsparkSession.sessionUUID()
+        if session not in _registered:
+            from batchferry.sources.arrowstream import ArrowStreamSource
+
+            # Spark looks for a source of that name in the active session, so
+            # this one is active meanwhile.
+            sessions = sc._jvm.org.apache.spark.sql.classic.SparkSession
+            active = sessions.getActiveSession()
+            sessions.setActiveSession(spark._jsparkSession)
+            try:
+                spark.dataSource.register(ArrowStreamSource)
+            finally:
+                if active.isDefined():
+                    sessions.setActiveSession(active.get())
+            _registered.add(session)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    It is read from the session; only when the session has none (a local test
-    run) is a fresh scratch folder created and set as the checkpoint dir.
+    It is read from the session.  Only a local session may do without: a fresh
+    scratch folder is then created and set.  On a cluster the executors would
+    each see a folder of their own, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         if not configured:
             configured = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(configured)

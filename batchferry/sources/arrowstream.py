@@ -7,8 +7,7 @@ Write::
 
 Each partition becomes one Arrow IPC stream (schema-only when the partition
 is empty).  Options: `max_rows` (rows per batch, 0 for one batch per
-partition); `fail_attempts_below` and `reupload_attempts` inject failed
-upload attempts, to show that retries never double a dataset.  The driver publishes the write only after every task's stream is
+partition).  The driver publishes the write only after every task's stream is
 acknowledged, so a failed job publishes nothing and a retried task is counted
 once.
 
@@ -173,8 +172,6 @@ class ArrowStreamWriter(DataSourceArrowWriter):
         self.mode = "overwrite" if overwrite else "append"
         self.arrow_schema = to_arrow_schema(schema, timestamp_utc=True)
         self.max_rows = int(options.get("max_rows", DEFAULT_MAX_ROWS))
-        self.fail_attempts_below = int(options.get("fail_attempts_below", "0"))
-        self.reupload_attempts = int(options.get("reupload_attempts", "0"))
         self.write_id = uuid.uuid4().hex
 
     def write(self, iterator):
@@ -184,15 +181,8 @@ class ArrowStreamWriter(DataSourceArrowWriter):
         store = DatasetStore(self.location)
         path = store.new_stream_path(self.descriptor, self.write_id, pid, attempt)
         batches = (conform(b, self.arrow_schema) for b in iterator)
-        if self.reupload_attempts:
-            batches = list(batches)
-            for extra in range(self.reupload_attempts):
-                abandoned = store.new_stream_path(self.descriptor, self.write_id, pid, attempt)
-                store.write_stream(abandoned, self.arrow_schema, rebatch(batches, self.max_rows))
         entry = store.write_stream(path, self.arrow_schema, rebatch(batches, self.max_rows))
         entry.partition_id = pid
-        if attempt < self.fail_attempts_below:
-            raise RuntimeError(f"injected failure of attempt {attempt} after its stream was uploaded")
         return StreamCommit(entry)
 
     def commit(self, messages):

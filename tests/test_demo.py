@@ -13,8 +13,8 @@ from batchferry.operators.datasets import get, put
 
 def test_demo_round_trip_as_rows_frames_and_tensors(spark, scratch):
     demo = spark.range(0, 10, 1, 2).select((F.col("id") % 2).alias("label"), F.rand(5).alias("data")).cache()
-    put(demo, scratch, "spark-flight-descriptor")
-    back = get(spark, scratch, "spark-flight-descriptor", schema=demo.schema)
+    put(demo, scratch, "labelled-rows")
+    back = get(spark, scratch, "labelled-rows", schema=demo.schema)
     expected = sorted(tuple(r) for r in demo.collect())
     assert sorted(tuple(r) for r in back.collect()) == expected
 

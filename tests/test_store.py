@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from batchferry.operators.datasets import concat, exchange, get, get_many, manifest, merge_streams, put, put_routed
@@ -111,20 +112,34 @@ def test_type_coverage_round_trip(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def failing(df, attempts):
+    """df whose tasks fail after their last row, in so many attempts."""
+
+    def run(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() < attempts:
+            raise RuntimeError("failure made up for the test")
+
+    return df.mapInArrow(run, df.schema)
+
+
 def test_retried_tasks_are_published_once(spark, scratch):
-    df = spark.range(0, 1000, 1, 4)
-    put(df, scratch, "retried", fail_attempts_below=1)
+    put(failing(spark.range(0, 1000, 1, 4), 1), scratch, "retried")
     assert get(spark, scratch, "retried").count() == 1000
-    put(df, scratch, "reuploaded", reupload_attempts=2)
-    assert get(spark, scratch, "reuploaded").count() == 1000
     folder = scratch.replace("file://", "")
-    files = [f for d, _, fs in os.walk(folder) for f in fs if f.endswith(".arrows") and "reuploaded" in d]
+    files = [f for d, _, fs in os.walk(folder) for f in fs if f.endswith(".arrows")]
     assert len(files) == 4
 
 
+def test_put_and_get_from_another_session(spark, scratch):
+    other = spark.newSession()
+    put(other.range(10), scratch, "elsewhere")
+    assert get(other, scratch, "elsewhere").count() == 10
+
+
 def test_failed_job_publishes_nothing(spark, scratch):
     with pytest.raises(Exception):
-        put(spark.range(0, 100, 1, 2), scratch, "doomed", fail_attempts_below=10)
+        put(failing(spark.range(0, 100, 1, 2), 10), scratch, "doomed")
     assert not DatasetStore(scratch).exists("doomed")
     folder = scratch.replace("file://", "")
     leftovers = [f for d, _, fs in os.walk(folder) for f in fs if f.endswith(".arrows")]

@@ -74,6 +74,19 @@ def test_upsert_is_idempotent_and_order_free(spark, odd, tmp_path):
     assert compare.as_multiset(read_current(spark, in_steps).collect()) == compare.as_multiset(expected)
 
 
+def test_upsert_table_grows_more_buckets(spark, odd, tmp_path):
+    from batchferry.operators.upserts import _manifest
+
+    rec = spark.read.parquet(f"{odd}/records.parquet")
+    target, once = f"file://{tmp_path}/grown", f"file://{tmp_path}/once"
+    merge_latest(spark, rec.limit(3), target, rows_per_bucket=100)
+    assert _manifest(target)["buckets"] == 1
+    merge_latest(spark, rec, target, rows_per_bucket=100)
+    assert _manifest(target)["buckets"] > 5
+    merge_latest(spark, rec, once)
+    assert compare.as_multiset(read_current(spark, target).collect()) == compare.as_multiset(read_current(spark, once).collect())
+
+
 def test_sink_markers_are_summarised_and_replays_skipped(spark, tmp_path, monkeypatch):
     from pyspark.sql.types import LongType, StructField, StructType
 
