@@ -55,7 +55,8 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
     before = F.lag(F.struct("id", "text_hash")).over(in_order)
     streamed = rows.repartitionByRange(*key).withColumn("first", before.isNull() | ~before.eqNullSafe(F.struct("id", "text_hash")))
     found = streamed.where("first").groupBy("a", "b").agg(F.count("*").alias("documents"), F.min(F.struct("id", "text_hash", "pos")).alias("earliest"))
-    shared = found.where(F.col("documents") >= min_documents)
+    # Settled, both sides of the join are plain tables, whose hot keys Spark can split.
+    shared = settled(found.where(F.col("documents") >= min_documents))
 
     gone = rows.join(shared, ["a", "b"])
     if keep_first:
