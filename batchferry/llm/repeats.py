@@ -154,7 +154,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
         return pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.array(whole, np.uint64).view(np.int64)), *ids, pa.array(start), pa.array(stop)], ["key", "whole", "id", "text_hash", "start", "stop"])
 
     # Two scans cost less than keeping all anchors: most occur once.
-    common = map_batches(rows.select("text"), keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Stored, both sides of the join are plain tables, whose hot keys Spark can split.
+    common = stored(map_batches(rows.select("text"), keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "common")
     found = stored(map_batches(rows, places, "key long, whole long, id long, text_hash long, start long, stop long").join(common.hint("merge"), "key"), "anchors")
 
     contents = found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "start", "stop")).alias("one"))
