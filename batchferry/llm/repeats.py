@@ -158,7 +158,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     common = stored(map_batches(rows.select("text"), keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "common")
     found = stored(map_batches(rows, places, "key long, whole long, id long, text_hash long, start long, stop long").join(common.hint("merge"), "key"), "anchors")
 
-    contents = found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "start", "stop")).alias("one"))
+    contents = stored(found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "start", "stop")).alias("one")), "contents")
     again = found.join(contents.where("n > 1").select("key", "whole"), ["key", "whole"]).select("id", "text_hash", "start", "stop")
     sizes = contents.groupBy("key").agg(F.count("*").alias("segments")).where("segments > 1")
     mixed = contents.join(sizes, "key").select("one.*", "key", "segments", (F.col("n") == 1).alias("open"))
