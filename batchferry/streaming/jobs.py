@@ -16,11 +16,12 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from batchferry.functions.schema import spark_struct
 from batchferry.operators import payloads as payload_ops
 from batchferry.operators.datasets import get_many, put_routed
+from batchferry.operators.upserts import read_current
 from batchferry.plans.records import RECORD_COLUMNS, lag_seconds, valued
 from batchferry.plans.tables import load
 from batchferry.session import work_dir
 from batchferry.sources.store import DatasetStore
-from batchferry.streaming.sinks import read_appended, read_latest, run_until_done, stream_table, write_batch
+from batchferry.streaming.sinks import read_appended, run_until_done, stream_table, upsert_batch, write_batch
 
 HOUR_MICROS = 3_600_000_000
 
@@ -116,10 +117,10 @@ def stream_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/windows", batch_id)
+        upsert_batch(batch, f"{out}/windows", ["dataset_id", "window_start"], batch_id)
 
     run_until_done(counts, f"{out}/_checkpoint", handle, output_mode="update")
-    latest = read_latest(spark, f"{out}/windows", StructType(WINDOW_COUNTS.fields + [StructField("n_too_late", LongType())]), ["dataset_id", "window_start"])
+    latest = read_current(spark, f"{out}/windows", StructType(WINDOW_COUNTS.fields + [StructField("n_too_late", LongType())]))
     return latest.where("n_rows > 0").select(*WINDOW_COUNTS.names)
 
 
@@ -136,7 +137,10 @@ def stream_dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None
         "_data_key",
         F.when(F.isnan("data"), F.lit("NaN")).when(F.col("data") == 0, F.lit("0")).otherwise(F.col("data").cast("string")),
     )
-    distinct = rows.dropDuplicates([c for c in RECORD_COLUMNS if c != "data"] + ["_data_key"]).drop("_data_key")
+    # The state holds a digest of the body, not the text.
+    rows = rows.withColumn("_body_key", F.sha2("body", 256))
+    keys = [c for c in RECORD_COLUMNS if c not in ("data", "body")] + ["_data_key", "_body_key"]
+    distinct = rows.dropDuplicates(keys).drop("_data_key", "_body_key")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/rows", batch_id)
@@ -178,10 +182,10 @@ def stream_upload_status(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/status", batch_id)
+        upsert_batch(batch, f"{out}/status", ["write_id", "partition_id"], batch_id)
 
     run_until_done(shaped, f"{out}/_checkpoint", handle, output_mode="update")
-    return read_latest(spark, f"{out}/status", UPLOAD_STATUS, ["write_id", "partition_id"])
+    return read_current(spark, f"{out}/status", UPLOAD_STATUS)
 
 
 def stream_late_rows_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -223,10 +227,10 @@ def stream_decode_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/counts", batch_id)
+        upsert_batch(batch, f"{out}/counts", ["dataset_id", "hour"], batch_id)
 
     run_until_done(counts, f"{out}/_checkpoint", handle, output_mode="update")
-    return read_latest(spark, f"{out}/counts", DECODE_COUNTS, ["dataset_id", "hour"])
+    return read_current(spark, f"{out}/counts", DECODE_COUNTS)
 
 
 REGISTRY = spark_struct(
@@ -253,7 +257,7 @@ def stream_endpoint_registry(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/registry", batch_id)
+        upsert_batch(batch, f"{out}/registry", ["upload_id"], batch_id)
 
     run_until_done(shaped, f"{out}/_checkpoint", handle, output_mode="update")
-    return read_latest(spark, f"{out}/registry", REGISTRY, ["upload_id"])
+    return read_current(spark, f"{out}/registry", REGISTRY)

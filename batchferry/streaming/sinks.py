@@ -11,10 +11,8 @@ list and the few markers after it, not one file per batch ever run.  Readers
 see:
 
 - append sinks: the union of the committed folders;
-- upsert sinks (stateful results in update mode): per key, the row from the
-  highest batch id, which is the latest state of that key (one `max_by` per
-  key, combined map-side, so a key updated in every batch is never gathered
-  whole).
+- upsert sinks (stateful results in update mode): a table with one row per
+  key, into which every batch is merged (see `batchferry.operators.upserts`).
 """
 
 from __future__ import annotations
@@ -25,7 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from batchferry.operators.upserts import merge_latest
+
 COMPACT_EVERY = 64
+#: A micro-batch takes files of about so much together; what is left follows in the next ones.
+BATCH_BYTES = 64 << 30
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,6 +44,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if fs.get_file_info(local).type.name == "Directory":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
@@ -140,14 +144,14 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-def read_latest(spark: SparkSession, folder: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Current state of an upsert sink: per key the row of the latest batch."""
-    from pyspark.sql.types import LongType, StructField
-
-    full = StructType(schema.fields + [StructField("batch_id", LongType())])
-    rows = read_appended(spark, folder, full)
-    values = [c for c in schema.names if c not in keys]
-    if not values:
-        return rows.select(*keys).distinct().select(*schema.names)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.names)
+def upsert_batch(df: DataFrame, folder: str, keys: list[str], batch_id: int) -> None:
+    """Merge one micro-batch of states into the table at folder, which keeps
+    one row per key, that of the highest batch id.  A replayed batch merges to
+    the same table."""
+    values = [c for c in df.columns if c not in keys]
+    # Merging reads the rows more than once, and state must be computed once.
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    try:
+        merge_latest(df.sparkSession, rows, folder, keys=keys, order=["batch_id", *values])
+    finally:
+        rows.unpersist()

@@ -104,6 +104,16 @@ def test_sink_markers_are_summarised_and_replays_skipped(spark, tmp_path, monkey
     assert [m for m in markers if m.startswith("upto-")] == ["upto-000000000002.json", "upto-000000000005.json"]
     paths = sinks.committed_paths(folder)
     assert len(paths) == 8 and [p.rsplit("/", 1)[1][:20] for p in paths] == [f"attempt-{b:012d}" for b in range(8)]
-    got = sinks.read_latest(spark, folder, StructType(schema.fields[:2]), ["k"]).collect()
-    assert sorted((r.k, r.v) for r in got) == [(0, 6), (1, 7)] + [(10 + b, b) for b in range(8)]
     assert sinks.read_appended(spark, folder, schema).count() == 16
+
+
+def test_upsert_sink_stores_one_row_per_key(spark, tmp_path):
+    from batchferry.streaming import sinks
+
+    folder = f"file://{tmp_path}/sink"
+    for batch_id in range(4):
+        df = spark.createDataFrame([(batch_id % 2, -batch_id), (10 + batch_id, batch_id), (None, batch_id)], "k long, v long")
+        sinks.upsert_batch(df, folder, ["k"], batch_id)
+        sinks.upsert_batch(df, folder, ["k"], batch_id)
+    stored = [(r.k, r.v) for r in read_current(spark, folder).collect()]
+    assert sorted(stored, key=str) == sorted([(0, -2), (1, -3), (None, 3)] + [(10 + b, b) for b in range(4)], key=str)
