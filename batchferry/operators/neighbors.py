@@ -23,6 +23,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 BLOCK_ROWS = 2048
 QUERY_CHUNK = 32
+# Parts in which the vectors of one group look up how many blocks it has.
+SLICES = 64
 
 PAIR_OUT = StructType(
     [
@@ -87,19 +89,24 @@ def _merge(local: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _hash_blocks(df: DataFrame, prefix: str) -> DataFrame:
-    """Vectors of each group hashed into blocks of about BLOCK_ROWS rows."""
-    counts = df.groupBy("_g").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).alias("_nb"))
-    numbered = df.join(counts, "_g").withColumn("_block", F.pmod(F.xxhash64("_id"), F.col("_nb")))
-    return numbered.groupBy("_g", "_block").agg(
-        F.collect_list("_id").alias(f"{prefix}_ids"), F.collect_list("_vec").alias(f"{prefix}_vecs")
-    ).withColumnRenamed("_block", f"{prefix}_block")
+def _blocks(vectors: DataFrame, sizes: DataFrame, side: str, other: str) -> DataFrame:
+    """Vectors hashed into blocks of their group, each block once for every
+    block of the other side.  A group's vectors meet its sizes in SLICES parts
+    and then travel by block, so no step holds a whole group."""
+    placed = vectors.withColumn("_slice", F.pmod(F.xxhash64("_id"), F.lit(SLICES)).cast("int")).join(sizes, ["_g", "_slice"])
+    blocks = placed.groupBy("_g", F.pmod(F.xxhash64("_id"), F.col(f"{side}_blocks")).alias(f"{side}_block")).agg(
+        F.collect_list("_id").alias(f"{side}_ids"), F.collect_list("_vec").alias(f"{side}_vecs"), F.first(f"{other}_blocks").alias("_others")
+    )
+    return blocks.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_others") - 1))).drop("_others")
 
 
 def _all_block_pairs(queries: DataFrame, cands: DataFrame, k: int) -> DataFrame:
-    q = _hash_blocks(queries, "q")
-    c = _hash_blocks(cands, "c")
-    pairs = q.join(c, "_g").repartition("_g", "q_block", "c_block")
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("_g").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).alias(name))
+
+    sizes = count(queries, "q_blocks").join(count(cands, "c_blocks"), "_g")
+    sizes = sizes.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    pairs = _blocks(queries, sizes, "q", "c").join(_blocks(cands, sizes, "c", "q"), ["_g", "q_block", "c_block"])
     return _merge(pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs").mapInArrow(_block_top_k(k), PAIR_OUT), k)
 
 

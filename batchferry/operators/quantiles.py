@@ -4,7 +4,7 @@ A group may hold a third of all rows, so ranking it with a window would put it
 in a single task.  Instead each group's target rank is bracketed with a
 mergeable quantile summary (a partial aggregation), rows below the bracket are only
 counted, and the bracket is narrowed with a fresh sketch of the rows inside it
-until every group's band is small.  Only the final band is ranked with a
+until every group's band is small or stops shrinking.  Only the final band is ranked with a
 window, over its distinct values and their counts, so a group made mostly of
 one repeated value is still one small task.  The result is exact: a bracket
 that misses its rank is widened back.
@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchferry.session import checkpoint_root
+
 BAND_ROWS = 2_000_000
-MAX_PASSES = 4
 
 
 def lower_quantile(
@@ -46,12 +47,10 @@ def lower_quantile(
             F.col("_n").alias("_band"),
         )
     )
-    state = state.cache()
-    for _ in range(MAX_PASSES):
-        widest = state.agg(F.max("_band")).first()[0]
-        if widest is None or widest <= band_rows:
-            break
-        state = _narrow(vals, state, groups, band_rows)
+    state, before = _settled(state), None
+    # Rows left in wide bands; a band of one repeated value can't get narrower.
+    while (left := state.where(F.col("_band") > band_rows).agg(F.sum("_band")).first()[0]) and left != before:
+        state, before = _settled(_narrow(vals, state, groups, band_rows)), left
     # Rank distinct values with their counts (combined map-side), so a band
     # of many equal values, which no bracket can narrow, is one row.
     band = _in_band(vals, state, groups).groupBy(*groups, "_k", "_v").agg(F.count("*").alias("_c"))
@@ -63,6 +62,12 @@ def lower_quantile(
     )
 
 
+def _settled(state: DataFrame) -> DataFrame:
+    """The groups' brackets, kept in the session's shared checkpoint folder."""
+    checkpoint_root(state.sparkSession)
+    return state.checkpoint()
+
+
 def _in_band(vals: DataFrame, state: DataFrame, groups: list[str]) -> DataFrame:
     joined = vals.join(state.select(*groups, "_k", "_lo", "_hi"), groups)
     inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
@@ -107,4 +112,4 @@ def _narrow(vals: DataFrame, state: DataFrame, groups: list[str], band_rows: int
         F.when(ok, F.col("_mid")).otherwise(F.col("_band")).alias("_band"),
     )
     small = state.where(F.col("_band") <= band_rows)
-    return small.unionByName(narrowed).cache()
+    return small.unionByName(narrowed)

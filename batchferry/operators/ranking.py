@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 1_000_000
-MAX_SLICES = 4096
 
 
 def with_positions(
@@ -29,7 +28,7 @@ def with_positions(
     of `order` are numbered in no set order."""
     lead = order[0]
     rows = df.count() if rows is None else rows
-    slices = min(MAX_SLICES, max(1, math.ceil(rows / rows_per_slice)))
+    slices = max(1, math.ceil(rows / rows_per_slice))
     if slices > 1:
         probs = [i / slices for i in range(1, slices)]
         cuts = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10 * slices)).first()[0] or []
@@ -49,8 +48,8 @@ def with_positions(
     counts = sorted(tuple(r) for r in sliced.groupBy("_slice").count().collect())
     starts, total = [], 0
     for s, n in counts:
-        starts += [F.lit(s), F.lit(total)]
+        starts.append((s, total))
         total += n
-    start = F.create_map(*starts)[F.col("_slice")] if starts else F.lit(0)
     rank = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.withColumn(name, (start + rank - 1).cast("long")).drop("_slice")
+    offsets = df.sparkSession.createDataFrame(starts, "_slice int, _start long")
+    return sliced.withColumn("_rank", rank).join(offsets, "_slice").withColumn(name, F.col("_start") + F.col("_rank") - 1).drop("_slice", "_rank", "_start")
