@@ -3,7 +3,10 @@ merging a dataset's streams into fewer stream files."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +19,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from batchferry.functions.schema import spark_struct
 from batchferry.session import prepare
 from batchferry.sources.arrowstream import FORMAT, unsupported_fields
-from batchferry.sources.store import DatasetStore
+from batchferry.sources.flight import FlightTransport, is_flight
+from batchferry.sources.store import DatasetStore, StreamEntry
 
 
 def put(df: DataFrame, location: str, descriptor: str, mode: str = "append", max_rows: int = 10000, **options) -> None:
@@ -96,55 +101,60 @@ def exchange(df: DataFrame, location: str, put_descriptor: str, get_descriptor:
     return get(df.sparkSession, location, get_descriptor, num_partitions, **options)
 
 
-MANIFEST_SCHEMA = StructType(
-    [
-        StructField("endpoint_index", IntegerType(), False),
-        StructField("path", StringType(), False),
-        StructField("schema_ddl", StringType(), True),
-        StructField("n_batches", LongType(), True),
-        StructField("n_rows", LongType(), True),
-        StructField("n_bytes", LongType(), True),
-    ]
+class Endpoints:
+    """The streams of the datasets at a location, a file store or a Flight
+    service, each as (path, ticket, locations)."""
+
+    def __init__(self, location: str, options: dict[str, str]):
+        self.store = self.flight = None
+        self.location = location
+        if is_flight(location):
+            self.flight = FlightTransport(location, options.get("client_factory"), options.get("client_options"))
+        else:
+            self.store = DatasetStore(location)
+
+    def list(self, descriptor: str) -> tuple[pa.Schema, list[tuple[str | None, bytes | None, list[str]]]]:
+        if self.flight:
+            schema, found = self.flight.endpoints(descriptor)
+            return schema, [(None, ticket, uris or [self.location]) for ticket, uris in found]
+        return self.store.schema(descriptor), [(s.path, None, [self.location]) for s in self.store.endpoints(descriptor)]
+
+    def batches(self, path: str | None, ticket: bytes | None, locations: list[str]) -> Iterator[pa.RecordBatch]:
+        if self.flight:
+            yield from self.flight.read_endpoint(ticket, locations)
+            return
+        with self.store.fs.open_input_stream(path) as file:
+            yield from pa.ipc.open_stream(file)
+
+
+MANIFEST_SCHEMA = spark_struct(
+    "endpoint_index int, path string, ticket binary, locations array<string>, "
+    "schema_ddl string, n_batches bigint, n_rows bigint, n_bytes bigint"
 )
 
 
-def manifest(spark: SparkSession, location: str, descriptor: str) -> DataFrame:
-    """One row per endpoint of a stored dataset; batches and rows are counted
-    on the executors by reading each stream, not taken from the log."""
-    store = DatasetStore(location)
-    streams = store.endpoints(descriptor)
-    rows = [(i, s.path) for i, s in enumerate(streams)]
-    prepare(spark)
-    endpoints = spark.createDataFrame(rows, "endpoint_index int, path string").repartition(
-        max(1, min(len(rows), spark.sparkContext.defaultParallelism))
-    )
+def manifest(spark: SparkSession, location: str, descriptor: str, **options) -> DataFrame:
+    """One row per endpoint of a dataset in a file store (path) or at a Flight
+    service (ticket), with the locations that serve it.  Batches, rows and bytes
+    are counted by reading each stream in a task of its own, not taken from a log."""
+    schema, streams = Endpoints(location, options).list(descriptor)
+    ddl = ", ".join(f"{f.name} {f.type}" for f in schema)
+    rows = [(i, *stream) for i, stream in enumerate(streams)]
+    endpoints = prepare(spark).createDataFrame(rows, "endpoint_index int, path string, ticket binary, locations array<string>")
 
     def count(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        fs = DatasetStore(location).fs
-        target = to_arrow_schema(MANIFEST_SCHEMA)
+        source = Endpoints(location, options)
         for batch in batches:
-            idx = batch.column("endpoint_index").to_pylist()
-            paths = batch.column("path").to_pylist()
-            out = {k: [] for k in MANIFEST_SCHEMA.names}
-            for i, p in zip(idx, paths):
-                n_batches = n_rows = 0
-                with fs.open_input_stream(p) as f:
-                    reader = pa.ipc.open_stream(f)
-                    for b in reader:
-                        n_batches += 1
-                        n_rows += b.num_rows
-                    ddl = ", ".join(f"{fl.name} {fl.type}" for fl in reader.schema)
-                out["endpoint_index"].append(i)
-                out["path"].append(p)
-                out["schema_ddl"].append(ddl)
-                out["n_batches"].append(n_batches)
-                out["n_rows"].append(n_rows)
-                out["n_bytes"].append(fs.get_file_info(p).size)
-            yield pa.RecordBatch.from_pydict(out, schema=target)
-
-    return endpoints.mapInArrow(count, MANIFEST_SCHEMA)
+            out = []
+            for row in batch.to_pylist():
+                sizes = [(b.num_rows, b.nbytes) for b in source.batches(row["path"], row["ticket"], row["locations"])]
+                n_bytes = source.store.fs.get_file_info(row["path"]).size if source.store else sum(s[1] for s in sizes)
+                out.append({**row, "schema_ddl": ddl, "n_batches": len(sizes), "n_rows": sum(s[0] for s in sizes), "n_bytes": n_bytes})
+            yield pa.RecordBatch.from_pylist(out, schema=to_arrow_schema(MANIFEST_SCHEMA))
+
+    return endpoints.repartitionById(len(rows), "endpoint_index").mapInArrow(count, MANIFEST_SCHEMA)
 
 
 MERGE_SCHEMA = StructType(
@@ -158,72 +168,40 @@ MERGE_SCHEMA = StructType(
 )
 
 
-def merge_streams(spark: SparkSession, location: str, descriptor: str, out_location: str, out_descriptor: str, num_streams: int) -> DataFrame:
-    """Merge a dataset's endpoints into num_streams streams under out_descriptor.
+def merge_streams(spark: SparkSession, location: str, descriptor: str, out_location: str, out_descriptor: str, num_streams: int, **options) -> DataFrame:
+    """Merge a dataset's endpoints, in a file store or at a Flight service, into
+    num_streams stream files under out_descriptor of the file store out_location.
 
     Each output stream is a contiguous run of endpoints, in order, written by
     one task that copies whole batches without converting them to rows.  The
     output is published only after every stream file is complete.
     """
-    from batchferry.sources.store import StreamEntry
-
     if num_streams < 1:
         raise ValueError("num_streams must be >= 1")
-    store = DatasetStore(location)
-    schema = store.schema(descriptor)
-    streams = store.endpoints(descriptor)
+    schema, streams = Endpoints(location, options).list(descriptor)
     k = min(num_streams, len(streams))
     base, extra = divmod(len(streams), k)
-    runs, start = [], 0
-    for i in range(k):
-        size = base + (1 if i < extra else 0)
-        runs.append((i, [s.path for s in streams[start : start + size]]))
-        start += size
-    out_store = DatasetStore(out_location)
-    import uuid
-
+    starts = [i * base + min(i, extra) for i in range(k + 1)]
+    runs = [(i, streams[a:b]) for i, (a, b) in enumerate(pairwise(starts))]
     write_id = uuid.uuid4().hex
-    prepare(spark)
-    jobs = spark.createDataFrame([(i, p) for i, p in runs], "stream_index int, paths array<string>").repartition(k)
+    jobs = prepare(spark).createDataFrame(runs, "stream_index int, streams array<struct<path: string, ticket: binary, locations: array<string>>>")
 
     def copy(batches):
-        src = DatasetStore(location)
-        dst = DatasetStore(out_location)
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        source, target = Endpoints(location, options), DatasetStore(out_location)
         for batch in batches:
-            for i, paths in zip(batch.column("stream_index").to_pylist(), batch.column("paths").to_pylist()):
-
-                def chained():
-                    for p in paths:
-                        with src.fs.open_input_stream(p) as f:
-                            yield from pa.ipc.open_stream(f)
-
-                path = dst.new_stream_path(out_descriptor, write_id, i, 0)
-                entry = dst.write_stream(path, schema, chained())
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "stream_index": [i],
-                        "path": [path],
-                        "n_endpoints": [len(paths)],
-                        "n_batches": [entry.n_batches],
-                        "n_rows": [entry.n_rows],
-                    },
-                    schema=pa.schema(
-                        [
-                            pa.field("stream_index", pa.int32(), False),
-                            pa.field("path", pa.string(), False),
-                            pa.field("n_endpoints", pa.int32(), False),
-                            pa.field("n_batches", pa.int64(), False),
-                            pa.field("n_rows", pa.int64(), False),
-                        ]
-                    ),
-                )
-
-    written = jobs.mapInArrow(copy, MERGE_SCHEMA).collect()
-    entries = [
-        StreamEntry(r["path"], r["stream_index"], r["n_rows"], r["n_batches"], out_store.fs.get_file_info(r["path"]).size)
-        for r in written
-    ]
-    out_store.publish(out_descriptor, write_id, "append", schema, entries)
+            for job in batch.to_pylist():
+                path = target.new_stream_path(out_descriptor, write_id, job["stream_index"], 0)
+                chained = (b for s in job["streams"] for b in source.batches(s["path"], s["ticket"], s["locations"]))
+                entry = target.write_stream(path, schema, chained)
+                done = {"stream_index": job["stream_index"], "path": path, "n_endpoints": len(job["streams"]), "n_batches": entry.n_batches, "n_rows": entry.n_rows}
+                yield pa.RecordBatch.from_pylist([done], schema=to_arrow_schema(MERGE_SCHEMA))
+
+    written = jobs.repartitionById(k, "stream_index").mapInArrow(copy, MERGE_SCHEMA).collect()
+    store = DatasetStore(out_location)
+    entries = [StreamEntry(r["path"], r["stream_index"], r["n_rows"], r["n_batches"], store.fs.get_file_info(r["path"]).size) for r in written]
+    store.publish(out_descriptor, write_id, "append", schema, entries)
     return spark.createDataFrame(sorted(written, key=lambda r: r["stream_index"]), MERGE_SCHEMA)
 
 
@@ -261,12 +239,9 @@ def put_routed(
     published at most once per descriptor, which makes a replayed write (a
     streaming micro-batch run again after a stop) a no-op.
     """
-    import uuid as _uuid
-
     from pyspark.sql.pandas.types import to_arrow_schema
 
     from batchferry.functions.schema import conform
-    from batchferry.sources.store import StreamEntry
 
     bad = unsupported_fields(df.schema)
     if bad:
@@ -275,8 +250,8 @@ def put_routed(
     data_cols = [c for c in df.columns if c != descriptor_col]
     data_schema = StructType([df.schema[c] for c in data_cols])
     arrow_schema = to_arrow_schema(data_schema, timestamp_utc=True)
-    write_id = write_id or _uuid.uuid4().hex
-    token = _uuid.uuid4().hex[:10]
+    write_id = write_id or uuid.uuid4().hex
+    token = uuid.uuid4().hex[:10]
     src = df.select(*data_cols, F.col(descriptor_col).alias("_descriptor"))
     if rows_per_stream:
         spread = src.groupBy("_descriptor").agg(
@@ -331,28 +306,32 @@ def put_routed(
     return sorted(by_name)
 
 
+#: Bytes that one task reads, and what opening a stream counts for.
+TASK_BYTES, OPEN_BYTES = 32 << 20, 1 << 20
+
+
 def get_many(spark: SparkSession, location: str, descriptors: list[str], descriptor_col: str = "descriptor") -> DataFrame:
     """Read several datasets of one schema in one job; each row carries the
-    descriptor it was stored under.  Endpoints are spread over at most four
-    tasks per core, each read whole by one task."""
+    descriptor it was stored under.  A task reads endpoints of about TASK_BYTES together."""
     from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
     from batchferry.functions.schema import conform, normalise, spark_compatible_schema
 
     prepare(spark)
     store = DatasetStore(location)
-    rows, schema = [], None
+    rows, schema, cost = [], None, 0
     for name in descriptors:
         schema = schema or store.schema(name)
         for s in store.endpoints(name):
-            rows.append((name, s.path, s.n_rows))
+            rows.append((name, s.path, s.n_rows, cost // TASK_BYTES))
+            cost += s.n_bytes + OPEN_BYTES
     if schema is None:
         raise ValueError("get_many needs at least one descriptor")
     data_schema = from_arrow_schema(spark_compatible_schema(schema), prefer_timestamp_ntz=True)
     out_schema = StructType([StructField(descriptor_col, StringType(), False)] + data_schema.fields)
     target = to_arrow_schema(data_schema, timestamp_utc=True)
-    endpoints = spark.createDataFrame(rows, "descriptor string, path string, n_rows long")
-    endpoints = endpoints.repartition(max(1, min(len(rows), 4 * spark.sparkContext.defaultParallelism)))
+    endpoints = spark.createDataFrame(rows, "descriptor string, path string, n_rows long, task int")
+    endpoints = endpoints.repartitionById(rows[-1][3] + 1 if rows else 1, "task")
 
     def read(batches):
         src = DatasetStore(location)

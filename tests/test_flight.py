@@ -7,7 +7,7 @@ import os
 import pyarrow as pa
 import pytest
 
-from batchferry.operators.datasets import exchange, get, put
+from batchferry.operators.datasets import exchange, get, manifest, merge_streams, put
 from batchferry.sources.flight import FlightTransport
 
 HERE = os.path.dirname(os.path.abspath(__file__))
@@ -92,3 +92,22 @@ def test_streams_with_different_types_fail(spark, service):
     write_file(root, "mixed", pa.table({"id": pa.array(["1"])}))
     with pytest.raises(Exception):
         get(spark, ORIGIN, "mixed", **opts).collect()
+
+
+def test_manifest_lists_tickets_and_locations(spark, service):
+    opts, root = service
+    write_file(root, "placed", pa.table({"id": [1, 2]}))
+    write_file(root, "placed", pa.table({"id": [3]}), ["grpc://down.test:1", "grpc://other.test:1"])
+    found = manifest(spark, ORIGIN, "placed", **opts).orderBy("endpoint_index").collect()
+    assert [(r.n_rows, r.n_batches, r.schema_ddl, r.path) for r in found] == [(2, 1, "id int64", None), (1, 1, "id int64", None)]
+    assert [r.locations for r in found] == [[ORIGIN], ["grpc://down.test:1", "grpc://other.test:1"]]
+    assert len({bytes(r.ticket) for r in found}) == 2
+
+
+def test_merge_of_a_flight_into_stream_files(spark, service, scratch):
+    opts, root = service
+    for part in ([1, 2], [3], [4, 5, 6]):
+        write_file(root, "parts", pa.table({"id": part}))
+    merged = merge_streams(spark, ORIGIN, "parts", scratch, "merged", 2, **opts).collect()
+    assert [(r.n_endpoints, r.n_rows) for r in merged] == [(2, 3), (1, 3)]
+    assert ids(get(spark, scratch, "merged")) == [1, 2, 3, 4, 5, 6]
