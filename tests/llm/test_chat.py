@@ -45,23 +45,41 @@ def test_cut_conversations_are_one_text(spark):
     rows += [(None, None, None, None), (None, 1, "user", "x"), (99, 5, "user", "again"), rows[0], rows[1]]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("place", chat.F.lit(0))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    found = chat.formatted(df).collect()
+    found, short = chat.formatted(df).collect(), chat.formatted(df, 5000).collect()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    got = sorted(found, key=lambda r: (r.conv_id is None, r.conv_id, r.piece))
-    assert len([r for r in got if r.conv_id == 99]) > 1
-    for conv_id, own in itertools.groupby(got, key=lambda r: r.conv_id):
-        own = list(own)
-        assert [r.piece for r in own] == list(range(len(own)))
-        text = "".join(r.text for r in own)
-        assert legal(re.findall(r"<\|(system|user|assistant)\|>\n", text))
-        assert text.count("<|end|>") == len(re.findall(r"<\|(?:system|user|assistant)\|>\n", text))
-        turns = sorted({r for r in rows if r[0] == conv_id}, key=lambda r: (r[1] is not None, r[1]))
-        assert sum(r.n_turns for r in own) == len(turns)
-        if conv_id == 99:
-            assert [int(t) for t in re.findall(r"c99t(\d+)\.", text)] == list(range(2000))
-            whole, *repairs = chat.render([(r[2], r[3]) for r in turns])
-            costs = lambda m, l, i: m + 2 * l + 3 * i
-            assert costs(*repairs) == costs(*(sum(r[k] for r in own) for k in ("merged", "relabelled", "inserted")))
+    assert len(found) == len({r.conv_id for r in found}) == 22
+    assert len([r for r in short if r.conv_id == 99]) > 1
+    for got in found, short:
+        got = sorted(got, key=lambda r: (r.conv_id is None, r.conv_id, r.piece))
+        for conv_id, own in itertools.groupby(got, key=lambda r: r.conv_id):
+            own = list(own)
+            assert [r.piece for r in own] == list(range(len(own)))
+            text = "".join(r.text for r in own)
+            assert legal(re.findall(r"<\|(system|user|assistant)\|>\n", text))
+            assert text.count("<|end|>") == len(re.findall(r"<\|(?:system|user|assistant)\|>\n", text))
+            turns = sorted({r for r in rows if r[0] == conv_id}, key=lambda r: (r[1] is not None, r[1]))
+            assert sum(r.n_turns for r in own) == len(turns)
+            if conv_id == 99:
+                assert [int(t) for t in re.findall(r"c99t(\d+)\.", text)] == list(range(2000))
+                whole, *repairs = chat.render([(r[2], r[3]) for r in turns])
+                costs = lambda m, l, i: m + 2 * l + 3 * i
+                assert costs(*repairs) == costs(*(sum(r[k] for r in own) for k in ("merged", "relabelled", "inserted")))
+
+
+def test_partitions_leave_no_trace(spark):
+    rng = random.Random(11)
+    # Made-up turns.
+    rows = [(c, t, rng.choice(["user", "assistant", "system", "tool"]), f"c{c}t{t}") for c in range(3) for t in range(400)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = []
+    for n in (1, 8, 40):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        found.append([sorted(chat.formatted(df, *size).collect()) for size in ((), (3000,))])
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found[0] == found[1] == found[2]
+    assert [(r.conv_id, r.text, r.merged, r.relabelled, r.inserted) for r in found[0][0]] == [(c, *chat.render([r[2:] for r in rows if r[0] == c])) for c in range(3)]
 
 
 def test_empty_table(spark):
