@@ -1,10 +1,12 @@
 """Finding benchmark items inside documents by greedy string tiling.
 
-Documents and items are sequences of lower-cased words.  A rolling hash over
+Documents and items are sequences of lower-cased words; in scripts that don't
+put spaces between words, each character is one.  A rolling hash over
 MIN_MATCH words finds the places they share; each place is extended to the
 longest common run, and runs are taken from the longest down, none overlapping
 another in the document or the item.  An item counts as leaked if these tiles
-cover enough of it, in whatever order its parts stand.
+cover enough of it, in whatever order its parts stand.  An item of fewer words
+leaks only as a whole.
 
 The benchmark is the query set: it is indexed in blocks of bounded size, and
 every block is compared with all documents in one scan without a shuffle.
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from batchferry.llm.common import as_bytes, map_batches, table
 
-#: Tiles have at least so many words.
+#: Tiles have at least so many words, or all words of a shorter item.
 MIN_MATCH = 5
 #: An item leaked if tiles cover this share of its words.
 COVERAGE = 0.5
@@ -36,24 +38,34 @@ BLOCK_WORDS = 1_000_000
 
 SLOTS = 1 << 22
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(MIN_MATCH)], np.uint64)
-words_of = re.compile(r"\w+").findall
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+find_words = re.compile(r"\w+").findall
 
 Tile = tuple[int, int, int]
 
 
+def words_of(text: str) -> list[str]:
+    return find_words(UNSPACED.sub(r" \g<0> ", text))
+
+
 @dataclass
 class Block:
-    """Items by number with their ids and lengths; where each run of MIN_MATCH words stands."""
+    """Items by number with their ids and lengths; where each run of MIN_MATCH
+    words, or a whole shorter item, stands; and how long these runs are."""
 
     ids: list[int | None] = field(default_factory=list)
     lengths: list[int] = field(default_factory=list)
     vocabulary: dict[str, int] = field(default_factory=dict)
     seeds: dict[tuple[int, ...], list[tuple[int, int]]] = field(default_factory=dict)
+    sizes: set[int] = field(default_factory=set)
 
     def add(self, item_id: int | None, words: list[str]) -> None:
         codes = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-        for k in range(len(codes) - MIN_MATCH + 1):
-            self.seeds.setdefault(tuple(codes[k : k + MIN_MATCH]), []).append((len(self.ids), k))
+        if size := min(len(codes), MIN_MATCH):
+            self.sizes.add(size)
+            for k in range(len(codes) - size + 1):
+                self.seeds.setdefault(tuple(codes[k : k + size]), []).append((len(self.ids), k))
         self.ids.append(item_id)
         self.lengths.append(len(words))
 
@@ -61,7 +73,7 @@ class Block:
         """Which values of the rolling hash occur at all."""
         found = np.zeros(SLOTS, bool)
         if self.seeds:
-            codes = np.array(list(self.seeds), np.uint64)
+            codes = np.array([s + (0,) * (MIN_MATCH - len(s)) for s in self.seeds], np.uint64)
             found[sum(codes[:, k] * FACTORS[k] for k in range(MIN_MATCH)) >> np.uint64(42)] = True
         return found
 
@@ -110,20 +122,24 @@ def leaks(text: bytes, block: Block, filled: np.ndarray, coverage: float) -> lis
     """Items of the block that the text covers: number, share of words, tiles."""
     code = block.vocabulary.get
     codes = [code(w, 0) for w in words_of(text.decode("utf-8", "replace").lower())]
-    n = len(codes) - MIN_MATCH + 1
-    if n < 1:
-        return []
     array = np.array(codes, np.uint64)
-    hashed = sum(array[k : k + n] * FACTORS[k] for k in range(MIN_MATCH)) >> np.uint64(42)
     shared = defaultdict(list)
-    for d in np.flatnonzero(filled[hashed]).tolist():
-        for item, t in block.seeds.get(tuple(codes[d : d + MIN_MATCH]), ()):
-            shared[item].append((d, t))
+    for size in block.sizes:
+        n = len(codes) - size + 1
+        if n < 1:
+            continue
+        hashed = sum(array[k : k + n] * FACTORS[k] for k in range(size)) >> np.uint64(42)
+        for d in np.flatnonzero(filled[hashed]).tolist():
+            for item, t in block.seeds.get(tuple(codes[d : d + size]), ()):
+                # Of a short item, the first place is the whole tile.
+                if size == MIN_MATCH or item not in shared:
+                    shared[item].append((d, t))
     found = []
     for item, places in shared.items():
+        size = min(MIN_MATCH, block.lengths[item])
         # A tile can't cover words outside the places.
-        if len({t + k for _, t in places for k in range(MIN_MATCH)}) >= coverage * block.lengths[item]:
-            tiles = tiles_of(places)
+        if len({t + k for _, t in places for k in range(size)}) >= coverage * block.lengths[item]:
+            tiles = tiles_of(places, size)
             share = sum(t[2] for t in tiles) / block.lengths[item]
             if share >= coverage:
                 found.append((item, share, tiles))
@@ -138,8 +154,8 @@ def benchmark_blocks(benchmark: DataFrame, block_words: int) -> Iterator[Block]:
 def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row for each document (doc_id, text) and benchmark item (item_id,
     text) that it covers: doc_id, item_id, coverage and tiles (first word in the
-    document, in the item, words).  Null texts have no words; items of fewer
-    than MIN_MATCH words match nothing; repeated documents have a row each."""
+    document, in the item, words).  Null texts have no words, and items without
+    words match nothing; repeated documents have a row each."""
     schema = "doc_id long, item_id long, coverage double, tiles array<struct<doc_word: int, item_word: int, n_words: int>>"
     kind = pa.list_(pa.struct([("doc_word", pa.int32()), ("item_word", pa.int32()), ("n_words", pa.int32())]))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), as_bytes("text").alias("text"))

@@ -59,6 +59,17 @@ def test_leaks_and_clean_documents(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [*range(30), 103, 104, 105, 106]
 
 
+def test_short_and_unspaced_items():
+    block = d.Block()
+    for item_id, text in enumerate(["Two words", "水は何度で沸騰しますか。百度です。", "天", "", "one two three four five"]):
+        block.add(item_id, d.words_of(text.lower()))
+    found = lambda text: sorted((i, share) for i, share, _ in d.leaks(text.encode(), block, block.filled(), 0.5))
+    assert found("in two words, or two words") == found("two words") == [(0, 1.0)]
+    assert found("問題：水は何度で沸騰しますか。百度です。以上") == [(1, 1.0)]
+    assert found("晴天") == [(2, 1.0)]
+    assert found("two other words") == found("one two three four") == found("") == []
+
+
 def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "a b c d e f g")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert d.leaked_items(docs, none).count() == 0 and d.without_leaks(docs, none).count() == 1
