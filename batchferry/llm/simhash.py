@@ -58,13 +58,14 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and fingerprint (a long) of every row; a null text has no words."""
+    """doc_id, text_hash and fingerprint (a long) of every row; a null text has no words."""
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = np.array([fingerprint(t, shingle) for t in batch.column("text").to_pylist()], np.uint64)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), as_bytes("text").alias("text")), each, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), as_bytes("text").alias("text"))
+    return map_batches(rows, each, "doc_id long, text_hash long, fingerprint long")
 
 
 def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
@@ -92,14 +93,18 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return near.join(least, "middle").select(F.col("fingerprint").alias("a"), "b").where("a <> b").distinct()
 
 
+def with_roots(members: DataFrame, prints: DataFrame, distance: int) -> DataFrame:
+    """members (fingerprint) with column root, the same for all that links between prints join."""
+    roots = components(fingerprint_links(prints, distance)).withColumnRenamed("node", "fingerprint")
+    return members.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """doc_id, fingerprint and component_id of every row of docs (doc_id, text):
     the smallest doc_id that it reaches over links, itself included.  Null ids
     are grouped but never name a group; texts without words link to each other."""
     prints = settled(fingerprints(docs, shingle))
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own"))
-    roots = components(fingerprint_links(prints, distance)).withColumnRenamed("node", "fingerprint")
-    members = smallest.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = with_roots(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own")), prints, distance)
     groups = members.groupBy("root").agg(F.min("own").alias("component_id"))
     named = members.join(groups, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -107,14 +112,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """docs with one row of every group of near duplicates: the one with the
-    smallest doc_id, and of rows that repeat this id one.  Rows without an id
+    smallest doc_id, and of texts that share this id the one with the smallest
+    hash.  Unlike texts stay even if they have the same id.  Rows without an id
     can't stand for a group and all stay."""
-    groups = near_duplicates(docs, shingle, distance)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("id"))
-    stay = rows.join(kept, F.col("id") == F.col("kept_id"), "left").where("id is null or kept_id is not null")
-    of_id = Window.partitionBy("id", F.when(F.col("id").isNull(), F.xxhash64("row.text"))).orderBy(F.xxhash64("row.text"))
-    return stay.withColumn("nth", F.row_number().over(of_id)).where("nth = 1 or id is null").select("row.*")
+    prints = settled(fingerprints(docs, shingle))
+    smallest = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_hash")).alias("own"))
+    kept = with_roots(smallest, prints, distance).groupBy("root").agg(F.min("own").alias("own")).select(F.col("own.doc_id").alias("kept_id"), F.col("own.text_hash").alias("kept_hash"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    stay = rows.join(kept, (F.col("id") == F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")), "left").where("id is null or kept_id is not null")
+    repeats = Window.partitionBy("id", "hash").orderBy("hash")
+    return stay.withColumn("nth", F.row_number().over(repeats)).where("nth = 1 or id is null").select("row.*")
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,14 @@ def test_groups_of_documents(spark):
     assert ids.count(None) == 1 and sorted(i for i in ids if i is not None) == sorted(set(least.values()))
 
 
+def test_unlike_texts_with_one_id_stay(spark):
+    rng = random.Random(5)
+    one, other = (" ".join(f"w{rng.randrange(900)}" for _ in range(80)) for _ in range(2))
+    rows = [(1, one), (1, other), (1, one), (2, one.upper()), (3, other)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, one), (1, other)])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0 and simhash.one_of_each(docs).count() == 0
