@@ -142,3 +142,45 @@ def quarantined(data_dir):
         if st != "valid":
             out.append((p["payload_id"], st))
     return out
+
+
+def streams(data_dir, dataset_id):
+    """The distinct uploads of a dataset by first endpoint: (endpoint_id,
+    upload_id, valid batches in order as lists of record batches, failures)."""
+    ddl = next(d["schema_ddl"] for d in table(data_dir, "datasets") if d["dataset_id"] == dataset_id)
+    first = {}
+    for e in table(data_dir, "endpoints"):
+        if e["dataset_id"] == dataset_id:
+            first[e["upload_id"]] = min(e["endpoint_id"], first.get(e["upload_id"], e["endpoint_id"]))
+    batches = defaultdict(list)
+    for p in kept([p for p in table(data_dir, "payloads") if p["upload_id"] in first]):
+        batches[p["upload_id"]].append((p["batch_index"], p["payload_id"], *status(p, ddl)))
+    out = []
+    for upload_id, endpoint_id in first.items():
+        own = sorted(batches[upload_id], key=lambda b: b[0])
+        failed = [(upload_id, i, pid, st) for i, pid, st, _ in own if st != "valid"]
+        out.append((endpoint_id, upload_id, [] if failed else [(i, parsed[1]) for i, _, _, parsed in own], failed))
+    return sorted(out)
+
+
+def dataset_rows(data_dir, dataset_id):
+    return [
+        (upload_id, i, r["rec_id"], r["label"], r["data"], r.get("ts"))
+        for _, upload_id, batches, _ in streams(data_dir, dataset_id)
+        for i, parts in batches
+        for b in parts
+        for r in b.to_pylist()
+    ]
+
+
+def merged_files(data_dir, dataset_id, k):
+    found = streams(data_dir, dataset_id)
+    k = min(k, len(found))
+    size, extra = divmod(len(found), k)
+    out, start = [], 0
+    for index in range(k):
+        run = found[start : start + size + (index < extra)]
+        start += len(run)
+        parts = [b for _, _, batches, _ in run for _, bs in batches for b in bs]
+        out.append((index, run[0][0], len(run), len(parts), sum(b.num_rows for b in parts)))
+    return out

@@ -49,12 +49,29 @@ def test_kept_counts_add_up(spark, data_dir):
         assert kept == r.n_payloads - r.n_copies
 
 
-def test_strict_reader_fails_on_invalid_batches(spark, odd):
-    report = payloads.payload_validation_report(spark, odd).collect()
-    bad = [r.dataset_id for r in report if r.n_null + r.n_corrupt + r.n_schema > 0]
-    assert bad
-    with pytest.raises(Exception):
-        payloads.get_dataset_rows(spark, odd, dataset_id=bad[0]).collect()
+#: Tables and datasets in them that have streams with invalid batches.
+WITH_FAILURES = [("sf0.1", 1007), ("odd", 1012)]
+
+
+@pytest.mark.parametrize("folder,dataset_id", WITH_FAILURES)
+def test_one_bad_stream_fails_alone(spark, data_root, tmp_path, folder, dataset_id):
+    data_dir, report = f"{data_root}/{folder}", f"file://{tmp_path}/failed"
+    failed = [f for *_, fs in bruteforce.streams(data_dir, dataset_id) for f in fs]
+    rows = payloads.get_dataset_rows(spark, data_dir, dataset_id, report=report)
+    assert failed and not compare.diff(rows, bruteforce.dataset_rows(data_dir, dataset_id))
+    assert not compare.diff(spark.read.parquet(report), failed)
+    with pytest.raises(ValueError, match="invalid batches"):
+        payloads.get_dataset_rows(spark, data_dir, dataset_id, strict=True)
+
+
+@pytest.mark.parametrize("folder,dataset_id", WITH_FAILURES)
+def test_merged_files_leave_failed_streams_out(spark, data_root, tmp_path, folder, dataset_id):
+    data_dir, report = f"{data_root}/{folder}", f"file://{tmp_path}/failed"
+    listing = payloads.merge_streams_to_files(spark, data_dir, dataset_id, k=3, report=report)
+    assert not compare.diff(listing, bruteforce.merged_files(data_dir, dataset_id, 3))
+    assert spark.read.parquet(report).count() > 0
+    with pytest.raises(ValueError, match="invalid batches"):
+        payloads.merge_streams_to_files(spark, data_dir, dataset_id, strict=True)
 
 
 def test_strict_reader_needs_endpoints(spark, odd):
@@ -67,9 +84,7 @@ def test_merged_files_are_whole_streams(spark, sf001):
     assert [r.stream_index for r in listing] == list(range(len(listing)))
     sizes = [r.n_endpoints for r in listing]
     assert sizes == sorted(sizes, reverse=True) and max(sizes) - min(sizes) <= 1
-    total = sum(r.n_rows for r in listing)
-    decoded = payloads.get_dataset_rows(spark, sf001).count()
-    assert total == decoded
+    assert [tuple(r) for r in listing] == bruteforce.merged_files(sf001, 1007, 2)
 
 
 def test_keep_first_copy_picks_earliest_then_smallest_id(spark):
