@@ -1,127 +1,44 @@
 """Upserting rows into a current-state table that has one row per key.
 
-The table is split into hash buckets of the key, whose number grows with it.  Each merge writes the
-buckets it touches into a new folder (`v<n>-<token>/bucket=<b>/`, parquet)
-and then publishes a small manifest naming, for every bucket, the folder that
-holds its current rows; the manifest replaces the pointer file `_CURRENT` by
-an atomic rename.  A merge therefore reads and rewrites only the buckets its
-updates fall in, readers always see a whole table (before or after a merge),
-nothing is deleted, and merging the same rows again gives the same table.
-
 Which version is latest: the one that sorts last by the columns of `order`.
 For records, the default, that is the greatest ingest_ts, then event_ts, data,
-label, part_no, dataset_id, tag and body, with nulls lowest, NaN above every number and strings by code point.  This is the
-order Spark uses to compare structs, so the choice is one `max` over a
-struct, combined map-side before any shuffle.
+label, part_no, dataset_id, tag and body, with nulls lowest, NaN above every
+number and strings by code point.  This is the order Spark uses to compare
+structs, so the choice is one `max` over a struct, combined map-side before any
+shuffle.  Merging the same rows again, or in another order, gives the same table.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchferry.sources.store import open_location
+from batchferry.operators import snapshots
 
 KEYS = ("rec_id",)
 ORDER = ["ingest_ts", "event_ts", "data", "label", "part_no", "dataset_id", "tag", "body"]
-POINTER = "_CURRENT"
-ROWS_PER_BUCKET = 2_000_000
-
-
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
 
-def _manifest(target: str) -> dict | None:
-    fs, root = open_location(target)
-    if fs.get_file_info(f"{root}/{POINTER}").type.name == "NotFound":
-        return None
-    with fs.open_input_stream(f"{root}/{POINTER}") as f:
-        return json.loads(f.read().decode())
 
+def latest_versions(rows: DataFrame, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER) -> DataFrame:
+    """One row per key, the one that sorts last by order."""
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_v"))
+    return best.select(*keys, "_v.*").select(*[c for c in rows.columns if c in {*keys, *order}])
 
-def _paths(target: str, manifest: dict, buckets=None) -> list[str]:
-    base = target.rstrip("/")
-    chosen = manifest["parts"] if buckets is None else {b: manifest["parts"][b] for b in buckets if b in manifest["parts"]}
-    return [f"{base}/{folder}/bucket={b}" for b, folder in sorted(chosen.items(), key=lambda kv: int(kv[0]))]
 
-
-def _read(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+def merge_latest(
+    spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER
+) -> None:
+    """Merge updates into the table at target (created when missing).  Columns
+    are those of keys and order."""
+    updates = updates.select(*[c for c in updates.columns if c in {*keys, *order}])
+    stored = snapshots.current(spark, target, updates.schema)
+    snapshots.replace(latest_versions(stored.unionByName(updates), keys, order), target)
 
 
 def read_current(spark: SparkSession, target: str, schema=None) -> DataFrame:
     """The table at target.  With a schema, its columns are returned, and a
     missing table is an empty one."""
-    manifest = _manifest(target)
-    if manifest is None:
-        if schema is None:
-            raise FileNotFoundError(f"no table at {target}")
-        return spark.createDataFrame([], schema)
-    if schema is None:
-        schema = spark.read.parquet(_paths(target, manifest)[0]).schema
-    return _read(spark, _paths(target, manifest), schema)
-
-
-def merge_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    target: str,
-    buckets: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    keys: Sequence[str] = KEYS,
-    order: Sequence[str] = ORDER,
-) -> int:
-    """Merge updates into the table at target (created when missing); returns
-    the new version number.  Columns are those of keys and order.
-
-    A table has about one bucket per rows_per_bucket rows, unless `buckets` is
-    given.  Once its buckets hold twice as many, the merge deals all rows into
-    more of them; otherwise only the buckets that the updates fall in are read
-    and rewritten.  The updates are first
-    reduced to one row per key (combined map-side, so a key with many
-    versions never travels whole); then they and the current rows of the
-    touched buckets are shuffled once, by bucket, and grouping by
-    (bucket, key) reuses that partitioning, so each task writes whole
-    buckets.  Earlier folders are left in place."""
-    import math
-    import uuid
-
-    columns = [c for c in updates.columns if c in {*keys, *order}]
-
-    def latest(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("bucket", *keys).agg(F.max(F.struct(*order)).alias("_v"))
-        return best.select("bucket", *keys, "_v.*").select(*columns, "bucket")
-
-    manifest = _manifest(target) or {"version": -1, "buckets": 0, "parts": {}}
-    whole = _read(spark, _paths(target, manifest), updates.select(*columns).schema)
-    # Stored rows are counted from the files' footers.
-    wanted = buckets or math.ceil((whole.count() + updates.count()) / rows_per_bucket) or 1
-    regrow = wanted >= 2 * manifest["buckets"] if buckets is None else wanted != manifest["buckets"]
-    buckets = wanted if regrow else manifest["buckets"]
-    rows = updates.select(*columns).withColumn("bucket", bucket_of(keys, buckets))
-    filled = rows.select("bucket")
-    if regrow:
-        filled = filled.unionByName(whole.select(bucket_of(keys, buckets).alias("bucket")))
-    touched = sorted(str(r["bucket"]) for r in filled.distinct().collect())
-    current = whole if regrow else _read(spark, _paths(target, manifest, touched), whole.schema)
-    both = current.withColumn("bucket", bucket_of(keys, buckets)).unionByName(latest(rows))
-    merged = latest(both.repartition(max(1, len(touched)), "bucket"))
-    version = manifest["version"] + 1
-    folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{target.rstrip('/')}/{folder}")
-    parts = {} if regrow else dict(manifest["parts"])
-    for b in touched:
-        parts[b] = folder
-    new_manifest = {"version": version, "buckets": buckets, "parts": parts}
-    fs, root = open_location(target)
-    tmp = f"{root}/.pending-{folder}"
-    with fs.open_output_stream(tmp) as out:
-        out.write(json.dumps(new_manifest).encode())
-    fs.move(tmp, f"{root}/{POINTER}")
-    return version
+    found = snapshots.current(spark, target, schema)
+    return found.select(*schema.names) if schema else found

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from batchferry.functions.text import fold, fold_tag
+from batchferry.operators import snapshots
+from batchferry.operators.history import merge_history
 from batchferry.operators.quantiles import lower_quantile
+from batchferry.operators.upserts import merge_latest, read_current
 from batchferry.plans.tables import load
 from batchferry.session import checkpoint_root, work_dir
 
@@ -227,8 +230,14 @@ def sample_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_records_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge all records into a current-state table holding the latest
     version of each rec_id, and read the table."""
-    from batchferry.operators.upserts import merge_latest, read_current
-
     target = target or work_dir(spark, "records_latest")
     merge_latest(spark, load(spark, data_dir, "records"), target)
     return read_current(spark, target)
+
+
+def record_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all records into a table that keeps every version of each rec_id
+    with the time span in which it held, and read the table."""
+    target = target or work_dir(spark, "record_history")
+    merge_history(load(spark, data_dir, "records"), target)
+    return snapshots.current(spark, target).select(*RECORD_COLUMNS, "valid_to")
