@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from batchferry.functions.schema import spark_struct
-from batchferry.session import prepare
+from batchferry.session import FILTER_PUSHDOWN, prepare
 from batchferry.sources.arrowstream import FORMAT, unsupported_fields
 from batchferry.sources.flight import FlightTransport, is_flight
 from batchferry.sources.store import DatasetStore, StreamEntry
@@ -60,9 +60,12 @@ def get(
     """Read a dataset: one task per endpoint, or contiguous runs of endpoints
     when num_partitions is given.  Fails if the dataset has no endpoints, or
     when an expected schema is given and the stored one differs in names or
-    types (nullability may differ)."""
+    types (nullability may differ).  Streams whose recorded time range a filter
+    on the result excludes are not opened."""
     prepare(spark)
     reader = spark.read.format(FORMAT).option("location", location).option("descriptor", descriptor)
+    if not is_flight(location):
+        reader = reader.option("prune", spark.conf.get(FILTER_PUSHDOWN))
     if num_partitions:
         reader = reader.option("num_partitions", str(num_partitions))
     for key, value in options.items():

@@ -9,9 +9,12 @@ folder, so a descriptor starts empty and runs never see each other's data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchferry.operators.clustering import STREAM_ROWS, delete_before, put_by_time
 from batchferry.operators.datasets import concat, exchange, get, get_many, put, put_routed
 from batchferry.plans.records import RECORD_COLUMNS, valued
 from batchferry.plans.tables import load
@@ -133,3 +136,41 @@ def put_with_task_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     back = get(spark, location, "retried")
     return multiset_diff(rec, back, "dataset_id", RECORD_COLUMNS)
 
+
+
+def cluster_datasets_by_time(spark: SparkSession, data_dir: str, stream_rows: int = STREAM_ROWS, location: str | None = None) -> DataFrame:
+    """Store every dataset's records, named by its id, in streams of equal size
+    that follow each other in event time, and list the streams.  Reading a time
+    range of a dataset then opens only the streams that overlap it."""
+    rows = load(spark, data_dir, "records").withColumn("_name", F.col("dataset_id").cast("string"))
+    listing = put_by_time(rows, location or fresh_store(spark, "by-time"), "_name", "event_ts", stream_rows)
+    return listing.select(
+        F.col("descriptor").cast("long").alias("dataset_id"),
+        "stream_index",
+        "n_rows",
+        F.col("first_time").alias("first_event_ts"),
+        F.col("last_time").alias("last_event_ts"),
+    )
+
+
+EXPIRY_TIME = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def expire_dataset_rows(
+    spark: SparkSession, data_dir: str, at: dt.datetime = EXPIRY_TIME, stream_rows: int = STREAM_ROWS, location: str | None = None
+) -> DataFrame:
+    """Store every dataset's records, named by its id, then delete what is older
+    than the dataset's retention period at a given time, print how many rows each
+    lost, and read what all datasets still hold."""
+    location = location or fresh_store(spark, "expiry")
+    names = [str(r.dataset_id) for r in cluster_datasets_by_time(spark, data_dir, stream_rows, location).select("dataset_id").distinct().collect()]
+    expire(spark, data_dir, location, names, at).show()
+    return get_many(spark, location, names).select(*RECORD_COLUMNS)
+
+
+def expire(spark: SparkSession, data_dir: str, location: str, names: list[str], at: dt.datetime) -> DataFrame:
+    """Delete expired rows from the stored datasets `names` (ids); returns the
+    rows deleted from each that has a retention period."""
+    periods = load(spark, data_dir, "datasets").where("retention_days is not null").select("dataset_id", "retention_days").collect()
+    limits = {str(r.dataset_id): at - dt.timedelta(days=r.retention_days) for r in periods}
+    return delete_before(spark, location, {n: limits[n] for n in names if n in limits}, "event_ts")

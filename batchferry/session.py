@@ -16,6 +16,8 @@ _lock = threading.Lock()
 _shipped: set[str] = set()
 _registered: set[str] = set()
 
+#: Whether Spark offers filters to Python data sources.
+FILTER_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
 PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
@@ -83,6 +85,8 @@ def prepare(spark: SparkSession) -> SparkSession:
             finally:
                 if active.isDefined():
                     sessions.setActiveSession(active.get())
+            # Lets reads of a time range skip the streams outside it.
+            spark.conf.set(FILTER_PUSHDOWN, "true")
             _registered.add(session)
     return spark
 

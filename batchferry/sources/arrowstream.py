@@ -23,10 +23,22 @@ One input partition per endpoint (stream file), or contiguous runs of
 endpoints with option `num_partitions`.  Each stream is read once; batches are
 normalised to Spark types and checked against the dataset's schema and the
 row count recorded at publish time, so truncated streams fail the read.
+With option `prune` true, streams whose recorded time range can't pass the
+query's filters are not opened; Spark then must have
+spark.sql.python.filterPushdown.enabled on, as batchferry.session.prepare() sets it.
+
+Follow::
+
+    spark.readStream.format("batchferry").option("location", ...)
+      .option("descriptor", ...).load()
+
+Every write published to the dataset becomes new input once, from its first one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -35,7 +47,13 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
     DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
     InputPartition,
+    LessThan,
+    LessThanOrEqual,
     WriterCommitMessage,
 )
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -110,7 +128,13 @@ class ArrowStreamSource(DataSource):
     def reader(self, schema):
         if is_flight(self._required("location")):
             return FlightStreamReader(self._flight(), self._required("descriptor"), schema)
-        return ArrowStreamReader(self._required("location"), self._required("descriptor"), schema, self.options)
+        kind = PruningReader if self.options.get("prune") == "true" else ArrowStreamReader
+        return kind(self._required("location"), self._required("descriptor"), schema, self.options)
+
+    def streamReader(self, schema):
+        if is_flight(self._required("location")):
+            raise ValueError("a Flight service can't be followed; it keeps no log of its writes")
+        return DatasetFollower(self._required("location"), self._required("descriptor"), schema)
 
     def writer(self, schema, overwrite):
         bad = unsupported_fields(schema)
@@ -123,6 +147,22 @@ class ArrowStreamSource(DataSource):
         return ArrowStreamWriter(self._required("location"), self._required("descriptor"), schema, overwrite, self.options)
 
 
+def read_streams(location: str, streams: list[dict], target: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """All batches of published streams, checked against what was published."""
+    store = DatasetStore(location)
+    for stream in streams:
+        seen = 0
+        with store.fs.open_input_stream(stream["path"]) as f:
+            reader = pa.ipc.open_stream(f)
+            if set(reader.schema.names) != set(target.names):
+                raise ValueError(f"stream {stream['path']} has columns {reader.schema.names}, dataset has {target.names}")
+            for batch in reader:
+                seen += batch.num_rows
+                yield conform(normalise(batch), target)
+        if seen != stream["n_rows"]:
+            raise ValueError(f"stream {stream['path']} holds {seen} rows but {stream['n_rows']} were published")
+
+
 class ArrowStreamReader(DataSourceReader):
     def __init__(self, location, descriptor, schema, options):
         self.location = location
@@ -130,9 +170,11 @@ class ArrowStreamReader(DataSourceReader):
         self.arrow_schema = to_arrow_schema(schema, timestamp_utc=True)
         self.num_partitions = int(options.get("num_partitions", "0") or 0)
 
+    def streams(self) -> list[StreamEntry]:
+        return DatasetStore(self.location).endpoints(self.descriptor)
+
     def partitions(self):
-        store = DatasetStore(self.location)
-        streams = store.endpoints(self.descriptor)
+        streams = self.streams()
         k = self.num_partitions or len(streams)
         k = max(1, min(k, len(streams)))
         base, extra = divmod(len(streams), k)
@@ -144,23 +186,63 @@ class ArrowStreamReader(DataSourceReader):
         return runs
 
     def read(self, partition):
-        store = DatasetStore(self.location)
-        target = self.arrow_schema
-        for stream in partition.streams:
-            seen = 0
-            with store.fs.open_input_stream(stream["path"]) as f:
-                reader = pa.ipc.open_stream(f)
-                if set(reader.schema.names) != set(target.names):
-                    raise ValueError(
-                        f"stream {stream['path']} has columns {reader.schema.names}, dataset has {target.names}"
-                    )
-                for batch in reader:
-                    seen += batch.num_rows
-                    yield conform(normalise(batch), target)
-            if seen != stream["n_rows"]:
-                raise ValueError(
-                    f"stream {stream['path']} holds {seen} rows but {stream['n_rows']} were published"
-                )
+        return read_streams(self.location, partition.streams, self.arrow_schema)
+
+
+def micros(time: dt.datetime) -> int:
+    """Microseconds since 1970; a time without a zone counts as UTC."""
+    since = time.replace(tzinfo=time.tzinfo or dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return since // dt.timedelta(microseconds=1)
+
+
+class PruningReader(ArrowStreamReader):
+    """Leaves out streams whose recorded time ranges the filters exclude.  Spark
+    still applies all filters to the rows."""
+
+    def __init__(self, *args):
+        super().__init__(*args)
+        self.least: dict[str, int] = {}
+        self.most: dict[str, int] = {}
+
+    def pushFilters(self, filters):
+        for f in filters:
+            if isinstance(f, (EqualTo, GreaterThan, GreaterThanOrEqual, LessThan, LessThanOrEqual)) and isinstance(f.value, dt.datetime):
+                name, value = f.attribute[0], micros(f.value)
+                if not isinstance(f, (LessThan, LessThanOrEqual)):
+                    low = value + isinstance(f, GreaterThan)
+                    self.least[name] = max(low, self.least.get(name, low))
+                if not isinstance(f, (GreaterThan, GreaterThanOrEqual)):
+                    high = value - isinstance(f, LessThan)
+                    self.most[name] = min(high, self.most.get(name, high))
+            yield f
+
+    def streams(self):
+        def overlaps(s: StreamEntry) -> bool:
+            return all(low <= self.most.get(c, low) and high >= self.least.get(c, high) for c, (low, high) in s.ranges.items())
+
+        return [s for s in super().streams() if overlaps(s)]
+
+
+class DatasetFollower(DataSourceStreamReader):
+    """A dataset's log as a stream; an offset is the last write that was read."""
+
+    def __init__(self, location, descriptor, schema):
+        self.location = location
+        self.descriptor = descriptor
+        self.arrow_schema = to_arrow_schema(schema, timestamp_utc=True)
+
+    def initialOffset(self):
+        return {"write": ""}
+
+    def latestOffset(self):
+        return {"write": DatasetStore(self.location).last_write(self.descriptor)}
+
+    def partitions(self, start, end):
+        streams = DatasetStore(self.location).streams_between(self.descriptor, start["write"], end["write"])
+        return [EndpointRun([s.__dict__]) for s in streams if s.n_rows]
+
+    def read(self, partition):
+        return read_streams(self.location, partition.streams, self.arrow_schema)
 
 
 class ArrowStreamWriter(DataSourceArrowWriter):

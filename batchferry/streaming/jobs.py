@@ -15,11 +15,12 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from batchferry.functions.schema import spark_struct
 from batchferry.operators import payloads as payload_ops
-from batchferry.operators.datasets import get_many, put_routed
+from batchferry.operators.datasets import get_many, put, put_routed
 from batchferry.operators.upserts import read_current
 from batchferry.plans.records import RECORD_COLUMNS, lag_seconds, valued
 from batchferry.plans.tables import load
 from batchferry.session import work_dir
+from batchferry.sources.arrowstream import FORMAT
 from batchferry.sources.store import DatasetStore
 from batchferry.streaming.sinks import read_appended, run_until_done, stream_table, upsert_batch, write_batch
 
@@ -261,3 +262,31 @@ def stream_endpoint_registry(spark: SparkSession, data_dir: str, out_dir: str |
 
     run_until_done(shaped, f"{out}/_checkpoint", handle, output_mode="update")
     return read_current(spark, f"{out}/registry", REGISTRY)
+
+
+def follow_dataset(spark: SparkSession, location: str, descriptor: str, out_dir: str) -> None:
+    """Append what was put into a dataset since the last call to the table
+    out_dir/rows, through Spark's own exactly-once file sink."""
+    stream = spark.readStream.format(FORMAT).option("location", location).option("descriptor", descriptor).load()
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .option("path", f"{out_dir}/rows")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def stream_follow_dataset(spark: SparkSession, data_dir: str, n_writes: int = 3) -> DataFrame:
+    """Put all records into one dataset in several writes while a reader follows
+    it into a table, stopping and going on after each but the first; returns the
+    table."""
+    location, out = work_dir(spark, "followed"), work_dir(spark, "follower")
+    records = load(spark, data_dir, "records")
+    part = F.pmod(F.xxhash64("rec_id", "ingest_ts"), F.lit(n_writes))
+    for n in range(n_writes):
+        put(records.where(part == n), location, "records")
+        if n:
+            follow_dataset(spark, location, "records", out)
+    return spark.read.schema(records.schema).parquet(f"{out}/rows").select(*RECORD_COLUMNS)
