@@ -290,3 +290,35 @@ def stream_follow_dataset(spark: SparkSession, data_dir: str, n_writes: int = 3)
         if n:
             follow_dataset(spark, location, "records", out)
     return spark.read.schema(records.schema).parquet(f"{out}/rows").select(*RECORD_COLUMNS)
+
+
+DELIVERED = spark_struct("upload_id bigint, batch_index int, dataset_id bigint, received_at timestamp")
+
+
+def stream_upload_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match committed uploads with the payloads that arrive for them, whichever
+    comes first.  Both streams feed one state per upload and batch, kept in the
+    checkpoint; a table of it is brought up to date by every micro-batch."""
+    out = _out(spark, "stream_delivery", out_dir)
+    committed = F.lower(F.trim("status")) == "committed"
+    uploads = stream_table(spark, data_dir, "uploads").where(committed).select("upload_id", "dataset_id")
+    payloads = stream_table(spark, data_dir, "payloads").select("upload_id", "batch_index", "received_at")
+    state = (
+        uploads.unionByName(payloads, allowMissingColumns=True)
+        .groupBy("upload_id", "batch_index")
+        .agg(F.max("dataset_id").alias("dataset_id"), F.min("received_at").alias("received_at"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, f"{out}/delivered", ["upload_id", "batch_index"], batch_id)
+
+    run_until_done(state, f"{out}/_checkpoint", handle, output_mode="update")
+    return upload_delivery(spark, out)
+
+
+def upload_delivery(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What has been delivered so far of each committed upload known so far."""
+    found = read_current(spark, f"{out_dir}/delivered", DELIVERED).groupBy("upload_id").agg(
+        F.max("dataset_id").alias("dataset_id"), F.count("batch_index").alias("n_batches"), F.min("received_at").alias("first_received_at")
+    )
+    return found.where("dataset_id is not null")

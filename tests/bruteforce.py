@@ -184,3 +184,27 @@ def merged_files(data_dir, dataset_id, k):
         parts = [b for _, _, batches, _ in run for _, bs in batches for b in bs]
         out.append((index, run[0][0], len(run), len(parts), sum(b.num_rows for b in parts)))
     return out
+
+
+def published(data_dir):
+    """Rows of partitions that arrived whole, and (write_id, partition_id) of the others."""
+    ddls = {d["dataset_id"]: d["schema_ddl"] for d in table(data_dir, "datasets")}
+    best = {}
+    for u in table(data_dir, "uploads"):
+        if u["status"].strip().lower() == "committed":
+            rank = (u["attempt"], u["finished_at"] is None, u["finished_at"], u["upload_id"])
+            key = (u["write_id"], u["partition_id"])
+            if key not in best or rank < best[key][0]:
+                best[key] = (rank, u)
+    batches = defaultdict(list)
+    for p in kept(table(data_dir, "payloads")):
+        batches[p["upload_id"]].append(p)
+    rows, left_out = [], []
+    for key, (_, u) in best.items():
+        own = sorted(batches[u["upload_id"]], key=lambda p: p["batch_index"])
+        parsed = [status(p, ddls[u["dataset_id"]]) for p in own]
+        if own and [p["batch_index"] for p in own] == list(range(len(own))) and all(st == "valid" for st, _ in parsed):
+            rows += [(u["dataset_id"], *key, i, r["rec_id"], r["label"], r["data"], r.get("ts")) for i, (_, (_, bs)) in enumerate(parsed) for b in bs for r in b.to_pylist()]
+        else:
+            left_out.append(key)
+    return rows, left_out

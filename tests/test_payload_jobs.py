@@ -87,6 +87,16 @@ def test_merged_files_are_whole_streams(spark, sf001):
     assert [tuple(r) for r in listing] == bruteforce.merged_files(sf001, 1007, 2)
 
 
+def test_only_whole_partitions_are_published(spark, data_dir, tmp_path):
+    rows, left_out = bruteforce.published(data_dir)
+    target = f"file://{tmp_path}"
+    for _ in range(2):
+        assert not compare.diff(payloads.publish_committed_datasets(spark, data_dir, target), rows)
+        listed = payloads.partitions_to_send(spark, target).collect()
+        assert sorted((r.write_id, r.partition_id) for r in listed) == sorted(left_out) and all(r.reason for r in listed)
+    assert rows and left_out
+
+
 def test_keep_first_copy_picks_earliest_then_smallest_id(spark):
     import datetime as dt
 

@@ -21,10 +21,12 @@ SPLIT_JOBS = [
 
 
 def split_copy(src_dir, dst_dir, table, parts):
-    """A copy of the tables where `table` is a folder of `parts` files, the
-    first of which is written now; returns a function adding the next part."""
+    """A copy of the tables where `table` is a folder of `parts` files; returns a
+    function adding the next part."""
+    if os.path.islink(f"{dst_dir}/{table}.parquet"):
+        os.unlink(f"{dst_dir}/{table}.parquet")
     for name in os.listdir(src_dir):
-        if name != f"{table}.parquet":
+        if name != f"{table}.parquet" and not os.path.lexists(f"{dst_dir}/{name}"):
             os.symlink(f"{src_dir}/{name}", f"{dst_dir}/{name}")
     data = pq.read_table(f"{src_dir}/{table}.parquet")
     folder = f"{dst_dir}/{table}.parquet"
@@ -60,6 +62,20 @@ def test_restarts_give_the_same_result(spark, odd, tmp_path, table, name):
     assert not problem, problem
 
 
+@pytest.mark.parametrize("first", ["uploads", "payloads"])
+def test_deliveries_match_whichever_stream_is_first(spark, odd, tmp_path, first):
+    staged, out_dir = tmp_path / "tables", f"file://{tmp_path}/out"
+    staged.mkdir()
+    add = {t: split_copy(odd, str(staged), t, 2) for t in ("uploads", "payloads")}
+    second = next(t for t in add if t != first)
+    # The other table's folder has no files of its own in the first run.
+    pq.write_table(pq.read_table(f"{odd}/{second}.parquet").slice(0, 0), staged / f"{second}.parquet" / "none.parquet")
+    for table in (first, second, second, first):
+        add[table]()
+        final = jobs.stream_upload_delivery(spark, str(staged), out_dir=out_dir)
+    assert not compare.diff(final, compare.duck(odd, tables.sql_text("stream_upload_delivery"))[1])
+
+
 def test_upsert_is_idempotent_and_order_free(spark, odd, tmp_path):
     rec = spark.read.parquet(f"{odd}/records.parquet")
     once = f"file://{tmp_path}/once"
