@@ -3,7 +3,11 @@
 Each text becomes the set of its hashed character n-grams.  A feature's value is
 its naive Bayes log-count ratio: how much likelier the n-gram is in texts
 labelled toxic than in the others.  Logistic regression then weighs these
-values, so frequent but uninformative n-grams start near zero.
+values.  It takes steps along the plain slope, so that n-grams which tell little
+keep small weights; steps of equal size for all would undo the scaling.
+
+A fitted text scores further from the middle than a new one.  The scores are
+therefore calibrated on texts of each fold by a classifier that never saw it.
 
 The classifier is fitted on a bounded sample of the labelled texts; scoring
 reads every text whole, in one pass without a shuffle.
@@ -11,6 +15,7 @@ reads every text whole, in one pass without a shuffle.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +30,13 @@ from batchferry.llm.common import as_bytes, map_batches, table
 ORDER, BITS = 5, 20
 #: At most so many labelled texts are fitted, those whose id has the smallest hash.
 MAX_LABELLED = 10_000
+#: Parts of the sample that are left out in turn to calibrate the scores.
+FOLDS = 4
+#: An n-gram must stand in so many of the fitted texts.
+MIN_TEXTS = 3
 #: N-grams that the fit looks at together.
 PART = 1 << 20
+STEPS, MOMENTUM, DECAY = 40, 0.9, 1e-4
 #: A text is rejected from this score on.
 THRESHOLD = 0.3
 
@@ -53,7 +63,7 @@ def ngrams(text: bytes) -> np.ndarray:
     return (hashed >> np.uint32(32 - BITS)).astype(np.int64)
 
 
-def fit(toxic: np.ndarray, texts: list[np.ndarray], steps: int = 60) -> Model:
+def fit(toxic: np.ndarray, texts: list[np.ndarray], steps: int = STEPS) -> Model:
     """The classifier for texts given as their distinct n-grams.  Without
     examples of both labels every score is the share of toxic examples."""
     size, share = 1 << BITS, float(np.mean(toxic)) if len(toxic) else 0.0
@@ -78,8 +88,7 @@ def fit(toxic: np.ndarray, texts: list[np.ndarray], steps: int = 60) -> Model:
 
     seen, positive = sums(np.ones(n), size), sums(toxic.astype(float), size)
     ratio = np.log((positive + 0.5) / (n_toxic + 1)) - np.log((seen - positive + 0.5) / (n - n_toxic + 1))
-    # An n-gram of a single text tells nothing about others.
-    ratio[seen < 2] = 0
+    ratio[seen < MIN_TEXTS] = 0
     # The n-grams that count are numbered anew, from 1; all others are 0.
     used = np.append(0, np.flatnonzero(ratio))
     number = np.zeros(size, np.int32)
@@ -87,25 +96,52 @@ def fit(toxic: np.ndarray, texts: list[np.ndarray], steps: int = 60) -> Model:
     for _, grams in parts:
         flat[grams] = number[flat[grams]]
     ratio = np.append(0.0, ratio[used[1:]])
-    weight, bias = np.zeros(len(used)), float(np.log(share / (1 - share)))
-    mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
-    for step in range(1, steps + 1):
-        scaled, z = weight * ratio, np.empty(n)
+
+    def log_odds(weight: np.ndarray) -> np.ndarray:
+        """For each text the sum over its n-grams."""
+        scaled, out = weight * ratio, np.empty(n)
         for own, grams in parts:
-            z[own] = np.bincount(np.repeat(np.arange(own.stop - own.start), lengths[own]), scaled[flat[grams]], minlength=own.stop - own.start)
-        miss = 1 / (1 + np.exp(-np.clip(z + bias, -30, 30))) - toxic
-        slope = np.append(sums(miss, len(used)) * ratio / n + 1e-4 * weight, miss.mean())
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        move = 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
-        weight, bias = weight - move[:-1], bias - move[-1]
+            count = own.stop - own.start
+            out[own] = np.bincount(np.repeat(np.arange(count), lengths[own]), scaled[flat[grams]], minlength=count)
+        return out
+
+    # The steepest curvature of the loss, by power iteration, bounds the step.
+    direction, steepest = np.ones(n), 0.0
+    for _ in range(8):
+        direction = log_odds(sums(direction, len(used)) * ratio)
+        steepest = float(np.linalg.norm(direction))
+        direction /= steepest or 1.0
+    rate = 4 * n / steepest if steepest else 0.0
+    weight, bias = np.zeros(len(used)), float(np.log(share / (1 - share)))
+    move, bias_move = np.zeros(len(used)), 0.0
+    for _ in range(steps):
+        miss = 1 / (1 + np.exp(-np.clip(log_odds(weight) + bias, -30, 30))) - toxic
+        slope = sums(miss, len(used)) * ratio / n + DECAY * weight
+        move, bias_move = MOMENTUM * move - rate * slope, MOMENTUM * bias_move - 0.4 * miss.mean()
+        weight, bias = weight + move, bias + bias_move
     weights = np.zeros(size, np.float32)
     weights[used[1:]] = (weight * ratio)[1:]
     return Model(weights, float(bias))
 
 
+def calibration(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn log-odds of texts that weren't fitted into
+    those at which they prove toxic: logistic regression by Newton steps, with
+    labels drawn in a little so that it ends even if the scores part them."""
+    positive, negative = toxic.sum(), len(toxic) - toxic.sum()
+    wanted = np.where(toxic == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
+    rows, found = np.column_stack((scores, np.ones(len(scores)))), np.array([0.0, np.log((positive + 1) / (negative + 1))])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(rows @ found, -30, 30)))
+        curve = (rows * (p * (1 - p))[:, None]).T @ rows + 1e-6 * np.eye(2)
+        found -= np.linalg.solve(curve, rows.T @ (p - wanted))
+    return float(found[0]), float(found[1])
+
+
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
     """Fit on the texts of docs (doc_id, text) that labels (doc_id, toxic 0/1)
-    cover.  Null ids and labels are left out; a null text counts as empty."""
+    cover.  Null ids and labels are left out; a null text counts as empty.  The
+    whole sample and the sample without each fold are fitted in tasks of their own."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("label"))
     sample = known.orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled)
     # The sample's ids are a bounded table of a few hundred kilobytes.
@@ -116,13 +152,27 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         return pa.RecordBatch.from_arrays([batch.column("label"), pa.array([s.tobytes() for s in sets], pa.binary())], ["label", "grams"])
 
     def fitted(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["grams", "label"])
-        model = fit(group["label"].to_numpy(), [np.frombuffer(g, np.int32) for g in group["grams"]])
-        return pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+        group, left_out = group.sort_values(["grams", "label"]), int(group["left_out"].iloc[0])
+        toxic, texts = group["label"].to_numpy(), [np.frombuffer(g, np.int32) for g in group["grams"]]
+        # Equal texts share a fold.
+        held = np.array([zlib.crc32(g) % FOLDS == left_out for g in group["grams"]])
+        model = fit(toxic[~held], [t for t, h in zip(texts, held, strict=True) if not h])
+        scores = np.array([model.bias + model.weights[t].sum(dtype=np.float64) for t, h in zip(texts, held, strict=True) if h])
+        weights = b"" if held.any() else model.weights.tobytes()
+        return pd.DataFrame({"left_out": [left_out], "weights": [weights], "bias": [model.bias], "scores": [scores.tolist()], "toxic": [toxic[held].tolist()]})
 
     found = map_batches(rows.select("label", "text"), features, "label int, grams binary")
-    model = found.groupBy().applyInPandas(fitted, "weights binary, bias double").first()
-    return Model(np.frombuffer(model.weights, np.float32), model.bias) if model else fit(np.empty(0), [])
+    turns = found.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
+    models = turns.groupBy("left_out").applyInPandas(fitted, "left_out int, weights binary, bias double, scores array<double>, toxic array<int>").collect()
+    if not models:
+        return fit(np.empty(0), [])
+    # No text is in fold FOLDS: that model has seen all.
+    whole = next(m for m in models if m.left_out == FOLDS)
+    weights = np.frombuffer(whole.weights, np.float32)
+    if not weights.any():
+        return Model(weights, whole.bias)
+    slope, offset = calibration(*(np.concatenate([np.array(m[c], float) for m in models]) for c in ("scores", "toxic")))
+    return Model(weights * np.float32(slope), whole.bias * slope + offset)
 
 
 def with_scores(docs: DataFrame, model: Model, score: str = "score") -> DataFrame:
