@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from batchferry.llm.common import WORD, as_bytes, map_batches, settled, table
 
-#: Words in a block, and blocks in a shard.
-BLOCK, SHARD = 128, 1 << 18
+#: Words in a block, blocks in a shard, and shards whose draws one task makes.
+BLOCK, SHARD, GROUP = 128, 1 << 12, 1 << 12
 #: Documents whose places are counted up together.
 PACK = 4096
 WEIGHTS, SHARE, MAX_REPEATS = (5.0, 2.0, 1.0), 1.5, 2.0
@@ -100,10 +100,28 @@ def mixed_spans(sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard:
     spark = sizes.sparkSession
     n_blocks = [-(-int(n) // block) for n in plan["source_size"]]
     wanted = [min(int(2 * n), round(t * n / s)) if s else 0 for n, t, s in zip(n_blocks, plan["target"], plan["source_size"], strict=True)]
-    counts = draw_shards(wanted, shard, seed) if len(plan) else np.zeros((0, 0), np.int64)
-    rows = [(s, int(c.sum()), k, n_blocks[k], int(before), int(at), int(c[k])) for s, (c, earlier) in enumerate(zip(counts, counts.cumsum(axis=0) - counts, strict=True)) for k, (before, at) in enumerate(zip(earlier, c.cumsum() - c, strict=True)) if c[k]]
-    draws = spark.createDataFrame(rows, "shard int, shard_blocks long, number int, n_blocks long, before long, at long, n long")
-    taken = draws.repartition(max(1, len(rows))).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+    # Groups of shards are drawn first, then each group's shards from its share.
+    groups = draw_shards(wanted, shard * GROUP, seed) if len(plan) else np.zeros((0, 0), np.int64)
+    shares = [(g, c.tolist(), e.tolist()) for g, (c, e) in enumerate(zip(groups, groups.cumsum(axis=0) - groups, strict=True))]
+
+    def draw(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        rows = []
+        for group, share, before in zip(*(batch.column(c).to_pylist() for c in ("group", "share", "before")), strict=True):
+            counts = draw_shards(share, shard, seed + 1_000_003 * (group + 1))
+            earlier = counts.cumsum(axis=0) - counts + np.array(before)
+            for s, c in enumerate(counts):
+                at = c.cumsum() - c
+                rows += [(group * GROUP + s, int(c.sum()), k, n_blocks[k], int(earlier[s, k]), int(at[k]), int(c[k])) for k in np.flatnonzero(c).tolist()]
+        if not rows:
+            return None
+        kinds = (pa.int64(), pa.int64(), pa.int32(), *[pa.int64()] * 4)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["shard", "shard_blocks", "number", "n_blocks", "before", "at", "n"])
+
+    drawn = spark.createDataFrame(shares, "group long, share array<long>, before array<long>").repartition(max(1, len(shares)))
+    draws = map_batches(drawn, draw, "shard long, shard_blocks long, number int, n_blocks long, before long, at long, n long")
+    # The draws are small, what they stand for isn't: 65,536 slots to a task.
+    spread = draws.repartition(1 + (sum(wanted) >> 16), "shard", "number")
+    taken = spread.withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = {name: batch.column(name).to_numpy() for name in batch.schema.names}
@@ -113,7 +131,7 @@ def mixed_spans(sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard:
         slot = permuted(x["at"] + x["i"], x["shard_blocks"], np.uint64(seed) * np.uint64(7) + x["shard"].astype(np.uint64))
         return pa.RecordBatch.from_arrays([batch.column("shard"), pa.array(slot), batch.column("number"), pa.array(found)], ["shard", "slot", "number", "block"])
 
-    slots = map_batches(taken, place, "shard int, slot long, number int, block long")
+    slots = map_batches(taken, place, "shard long, slot long, number int, block long")
 
     # Where each document starts among the words of its source: a running sum
     # over packs of documents, and one within each pack.
@@ -133,17 +151,9 @@ def mixed_spans(sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard:
     return slots.hint("merge").join(spans, ["number", "block"])
 
 
-def mixed_blocks(docs: DataFrame, seed: int = 0, block: int = BLOCK, shard: int = SHARD, **how) -> DataFrame:
-    """The mixed training blocks of docs (doc_id, source, text): shard, slot,
-    source, n_words, doc_ids (in the order of their text) and text.
-
-    A word is a run without ASCII white space.  Texts keep the white space
-    between their words; documents in a block are separated by an empty line.
-    Documents without words give nothing, repeated rows count once, and a null
-    source is a source of its own.  how: see targets_of().
-    """
-    sizes = sized(docs)
-    plan = source_plan(sizes, **how)
+def joined_blocks(docs: DataFrame, sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard: int = SHARD, seed: int = 0) -> DataFrame:
+    """The blocks of a plan: shard, slot, number (the source) and parts, the
+    pieces of documents in their order (part, n_words, doc_id, text_hash, text)."""
     spans = mixed_spans(sizes, plan, block, shard, seed)
     wanted = spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("shard", "slot", "part", "number", "first_word", "n_words")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), as_bytes("text").alias("text"))
@@ -152,29 +162,46 @@ def mixed_blocks(docs: DataFrame, seed: int = 0, block: int = BLOCK, shard: int
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
-        for doc_id, text, own in zip(*(batch.column(c).to_pylist() for c in ("own_id", "text", "spans")), strict=True):
+        for doc_id, text_hash, text, own in zip(*(batch.column(c).to_pylist() for c in ("own_id", "own_hash", "text", "spans")), strict=True):
             gaps = np.concatenate(([True], blank[np.frombuffer(text, np.uint8)], [True]))
             starts, ends = np.flatnonzero(gaps[:-1] & ~gaps[1:]), np.flatnonzero(~gaps[:-1] & gaps[1:])
             for s in own:
                 piece = text[starts[s["first_word"]] : ends[s["first_word"] + s["n_words"] - 1]]
-                out.append((s["shard"], s["slot"], s["number"], s["part"], s["n_words"], doc_id, piece.decode("utf-8", "replace")))
-        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], ["shard", "slot", "number", "part", "n_words", "doc_id", "text"])
+                out.append((s["shard"], s["slot"], s["number"], s["part"], s["n_words"], doc_id, text_hash, piece.decode("utf-8", "replace")))
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], ["shard", "slot", "number", "part", "n_words", "doc_id", "text_hash", "text"])
 
-    pieces = map_batches(rows.select("own_id", "text", "spans"), cut, "shard int, slot long, number int, part int, n_words long, doc_id long, text string")
+    pieces = map_batches(rows.select("own_id", "own_hash", "text", "spans"), cut, "shard long, slot long, number int, part int, n_words long, doc_id long, text_hash long, text string")
     # Repeated rows give the same piece more than once.
-    whole = pieces.groupBy("shard", "slot", "number").agg(F.array_sort(F.collect_set(F.struct("part", "n_words", "doc_id", "text"))).alias("p"))
+    return pieces.groupBy("shard", "slot", "number").agg(F.array_sort(F.collect_set(F.struct("part", "n_words", "doc_id", "text_hash", "text"))).alias("parts"))
+
+
+def mixed_blocks(docs: DataFrame, seed: int = 0, block: int = BLOCK, shard: int = SHARD, **how) -> DataFrame:
+    """The mixed training blocks of docs (doc_id, source, text): shard, slot,
+    source, n_words, doc_ids (in the order of their text) and text.
+
+    A word is a run without ASCII white space.  Texts keep the white space
+    between their words; documents in a block are separated by an empty line.
+    Documents without words give nothing, repeated rows count once, and a null
+    source is a source of its own.  how: see targets_of().
+    """
+    sizes = sized(docs)
+    plan = source_plan(sizes, **how)
     names = docs.sparkSession.createDataFrame(list(zip(plan["source"], plan["number"], strict=True)), "source string, number int")
-    total = F.aggregate("p.n_words", F.lit(0).cast("long"), lambda a, n: a + n)
-    return whole.join(F.broadcast(names), "number").select("shard", "slot", "source", total.alias("n_words"), F.col("p.doc_id").alias("doc_ids"), F.array_join("p.text", "\n\n").alias("text"))
+    total = F.aggregate("parts.n_words", F.lit(0).cast("long"), lambda a, n: a + n)
+    whole = joined_blocks(docs, sizes, plan, block, shard, seed).join(F.broadcast(names), "number")
+    return whole.select("shard", "slot", "source", total.alias("n_words"), F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", "\n\n").alias("text"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the mix takes from every document: doc_id, size, its source's size
-    and target, and taken, all in words."""
-    sizes = sized(table(spark, data_dir, "documents"))
+    """What the blocks of the mix hold of every document: doc_id, size, its
+    source's size and target, and taken, all in words."""
+    docs = table(spark, data_dir, "documents")
+    sizes = sized(docs)
     plan = source_plan(sizes)
-    taken = mixed_spans(sizes, plan).groupBy(F.col("id").alias("taken_id"), F.col("text_hash").alias("taken_hash"), "number").agg(F.sum("n_words").alias("taken"))
+    held = joined_blocks(docs, sizes, plan).select("number", F.explode("parts").alias("p"))
+    words = F.coalesce(F.regexp_count("p.text", F.lit(WORD)), F.lit(0))
+    taken = held.groupBy(F.col("p.doc_id").alias("taken_id"), F.col("p.text_hash").alias("taken_hash"), "number").agg(F.sum(words).alias("taken"))
     sources = spark.createDataFrame(list(plan[["source", "number", "source_size", "target"]].itertuples(index=False, name=None)), "name string, own_number int, source_size long, target double")
     rows = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     same = F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("text_hash") == F.col("taken_hash")) & (F.col("own_number") == F.col("number"))

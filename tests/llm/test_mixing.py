@@ -60,3 +60,22 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mixing.mixed_blocks(docs).count() == 0
     assert mixing.mixed_blocks(spark.createDataFrame([(1, None, None)], docs.schema)).count() == 0
+
+
+def test_each_document_gives_what_the_blocks_hold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP", 4)
+    rng = random.Random(9)
+    rows = [(i, rng.choice("aab"), " ".join(f"{i}.{k}" for k in range(rng.choice([0, 3, 90, 700])))) for i in range(150)] + [(900, None, "900.0 900.1"), (901, "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(mixing.joined_blocks, "__defaults__", (16, 100, 0))
+    held = Counter(w.split(".")[0] for b in mixing.mixed_blocks(docs, block=16, shard=100).collect() for w in WORD.findall(b.text))
+    assert mixing.mixed_blocks(docs, block=16, shard=100).select("shard").distinct().count() > 8
+    found = mixing.mix_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.taken for r in found} == {i: held[str(i)] for i, *_ in rows}
+    assert {r.doc_id: r.size for r in found} == {i: len(WORD.findall(text or "")) for i, _, text in rows}
+    assert all(r.taken <= 2 * r.size for r in found)
+    by_source = defaultdict(int)
+    for r in found:
+        by_source[r.target] += r.taken
+    assert all(abs(taken - target) <= 32 for target, taken in by_source.items())
