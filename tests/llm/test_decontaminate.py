@@ -1,6 +1,7 @@
 """Greedy string tiling against a plain search for the longest unmarked match."""
 
 import random
+import time
 
 from batchferry.llm import decontaminate as d
 
@@ -39,6 +40,16 @@ def test_same_coverage_as_a_plain_search():
         assert round(share * len(item)) == plain_cover(doc, item)
 
 
+def test_endlessly_repeated_words_are_tiled_in_linear_time():
+    block = d.Block()
+    block.add(1, ["a"] * 1000)
+    block.add(2, (["a"] * 7 + ["b"] * 9) * 60)
+    text = b"a " * 100_000
+    started = time.process_time()
+    assert d.leaks(text, block, block.filled(), 0.4) == [(0, 1.0, [(0, 0, 1000)]), (1, 7 / 16, [(7 * k, 16 * k, 7) for k in range(60)])]
+    assert time.process_time() - started < 20
+
+
 def test_leaks_and_clean_documents(spark):
     rng = random.Random(8)
     words = [f"word{i}" for i in range(500)]
