@@ -94,9 +94,9 @@ def source_plan(sizes: DataFrame, **how) -> pd.DataFrame:
 
 
 def mixed_spans(sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard: int = SHARD, seed: int = 0) -> DataFrame:
-    """The mix as spans of words: shard, slot (a block's place there), part (a
-    span's place in its block), number (the source), block, id, text_hash,
-    first_word and n_words."""
+    """The blocks of the mix as spans of words: number (the source), block, part
+    (a span's place in its block), id, text_hash, first_word, n_words and slots,
+    the block's places in the mix (shard, slot)."""
     spark = sizes.sparkSession
     n_blocks = [-(-int(n) // block) for n in plan["source_size"]]
     wanted = [min(int(2 * n), round(t * n / s)) if s else 0 for n, t, s in zip(n_blocks, plan["target"], plan["source_size"], strict=True)]
@@ -147,15 +147,17 @@ def mixed_spans(sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard:
     blocks = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))))
     first = F.greatest(F.col("block") * block, "start")
     spans = blocks.select("number", "block", "id", "text_hash", (first - F.col("block") * block).cast("int").alias("part"), (first - F.col("start")).alias("first_word"), (F.least((F.col("block") + 1) * block, F.col("start") + F.col("size")) - first).alias("n_words"))
+    # A block that comes twice is one row up to the end, so that its text is moved once.
+    places = slots.groupBy("number", "block").agg(F.collect_list(F.struct("shard", "slot")).alias("slots"))
     # Spark takes the slots for as small as the draws; they are as many as the blocks.
-    return slots.hint("merge").join(spans, ["number", "block"])
+    return places.hint("merge").join(spans, ["number", "block"])
 
 
 def joined_blocks(docs: DataFrame, sizes: DataFrame, plan: pd.DataFrame, block: int = BLOCK, shard: int = SHARD, seed: int = 0) -> DataFrame:
     """The blocks of a plan: shard, slot, number (the source) and parts, the
     pieces of documents in their order (part, n_words, doc_id, text_hash, text)."""
     spans = mixed_spans(sizes, plan, block, shard, seed)
-    wanted = spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("shard", "slot", "part", "number", "first_word", "n_words")).alias("spans"))
+    wanted = spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("number", "block", "part", "first_word", "n_words", "slots")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), as_bytes("text").alias("text"))
     rows = rows.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
     blank = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
@@ -167,13 +169,16 @@ def joined_blocks(docs: DataFrame, sizes: DataFrame, plan: pd.DataFrame, block:
             starts, ends = np.flatnonzero(gaps[:-1] & ~gaps[1:]), np.flatnonzero(~gaps[:-1] & gaps[1:])
             for s in own:
                 piece = text[starts[s["first_word"]] : ends[s["first_word"] + s["n_words"] - 1]]
-                out.append((s["shard"], s["slot"], s["number"], s["part"], s["n_words"], doc_id, text_hash, piece.decode("utf-8", "replace")))
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], ["shard", "slot", "number", "part", "n_words", "doc_id", "text_hash", "text"])
+                out.append((s["number"], s["block"], s["slots"], s["part"], s["n_words"], doc_id, text_hash, piece.decode("utf-8", "replace")))
+        places = pa.list_(pa.struct([("shard", pa.int64()), ("slot", pa.int64())]))
+        kinds = (pa.int32(), pa.int64(), places, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], ["number", "block", "slots", "part", "n_words", "doc_id", "text_hash", "text"])
 
-    pieces = map_batches(rows.select("own_id", "own_hash", "text", "spans"), cut, "shard long, slot long, number int, part int, n_words long, doc_id long, text_hash long, text string")
+    pieces = map_batches(rows.select("own_id", "own_hash", "text", "spans"), cut, "number int, block long, slots array<struct<shard: long, slot: long>>, part int, n_words long, doc_id long, text_hash long, text string")
     # Repeated rows give the same piece more than once.
-    return pieces.groupBy("shard", "slot", "number").agg(F.array_sort(F.collect_set(F.struct("part", "n_words", "doc_id", "text_hash", "text"))).alias("parts"))
+    parts = F.array_sort(F.collect_set(F.struct("part", "n_words", "doc_id", "text_hash", "text")))
+    whole = pieces.groupBy("number", "block").agg(F.first("slots").alias("slots"), parts.alias("parts"))
+    return whole.select(F.inline("slots"), "number", "parts")
 
 
 def mixed_blocks(docs: DataFrame, seed: int = 0, block: int = BLOCK, shard: int = SHARD, **how) -> DataFrame:
