@@ -208,3 +208,75 @@ def published(data_dir):
         else:
             left_out.append(key)
     return rows, left_out
+
+
+def lost_rows(data_dir):
+    """Rows of valid later copies that the first copy of their batch doesn't hold."""
+    ddls = {d["dataset_id"]: d["schema_ddl"] for d in table(data_dir, "datasets")}
+    payloads = table(data_dir, "payloads")
+    first = {(p["upload_id"], p["batch_index"]): p["payload_id"] for p in kept(payloads)}
+    holders = defaultdict(set)
+    for p in payloads:
+        st, parsed = status(p, ddls[p["dataset_id"]]) if p["dataset_id"] in ddls else ("schema", None)
+        for batch in parsed[1] if st == "valid" else ():
+            for r in batch.to_pylist():
+                data = "NaN" if r["data"] != r["data"] else r["data"]
+                holders[p["upload_id"], p["batch_index"], r["rec_id"], r["label"], data, r.get("ts")].add(p["payload_id"])
+    return [(*k[:2], min(ids), *k[2:4], math.nan if k[4] == "NaN" else k[4], k[5]) for k, ids in holders.items() if first[k[:2]] not in ids]
+
+
+def parsed_payloads(data_dir):
+    """Every payload with its complete streams' schema and number of rows, or None twice."""
+    for p in table(data_dir, "payloads"):
+        parsed = parse(p["payload"])
+        yield p, parsed and parsed[0], parsed and sum(b.num_rows for b in parsed[1])
+
+
+def endpoint_manifest(data_dir):
+    names = {d["dataset_id"]: d["descriptor"] for d in table(data_dir, "datasets")}
+    rows, streams_of = {p["payload_id"]: n or 0 for p, _, n in parsed_payloads(data_dir)}, defaultdict(list)
+    for p in kept(table(data_dir, "payloads")):
+        streams_of[p["upload_id"]].append((rows[p["payload_id"]], len(p["payload"] or b"")))
+    out = []
+    for e in table(data_dir, "endpoints"):
+        own = streams_of[e["upload_id"]]
+        out.append((e["endpoint_id"], e["dataset_id"], names.get(e["dataset_id"]), e["locations"], len(own), sum(n for n, _ in own), sum(b for _, b in own)))
+    return out
+
+
+def kind(t):
+    names = {pa.int32(): "int32", pa.int64(): "int64", pa.float64(): "double", pa.string(): "string"}
+    return "dictionary" if pa.types.is_dictionary(t) else "timestamp" if pa.types.is_timestamp(t) else names.get(t, "other")
+
+
+def schema_drift(data_dir):
+    ddls, out = {d["dataset_id"]: d["schema_ddl"] for d in table(data_dir, "datasets")}, Counter()
+    for p, schema, _ in parsed_payloads(data_dir):
+        if schema is not None:
+            fits = p["dataset_id"] in ddls and status(p, ddls[p["dataset_id"]])[0] == "valid"
+            out[p["dataset_id"], tuple(schema.names), tuple(kind(t) for t in schema.types), fits] += 1
+    return [(*k[:3], n, k[3]) for k, n in out.items()]
+
+
+def batch_sizes(data_dir):
+    out = defaultdict(list)
+    for p, _, n in parsed_payloads(data_dir):
+        if n is not None:
+            out[p["dataset_id"], math.floor(math.log2(n)) + 1 if n else 0].append(n)
+    return [(*k, len(ns), sum(ns)) for k, ns in out.items()]
+
+
+def false_claims(data_dir):
+    found = ((p, n) for p, _, n in parsed_payloads(data_dir) if p["n_rows_claimed"] is not None)
+    return [(p["payload_id"], p["upload_id"], p["batch_index"], p["n_rows_claimed"], n) for p, n in found if n != p["n_rows_claimed"]]
+
+
+def hourly_payloads(data_dir):
+    ddls, out = {d["dataset_id"]: d["schema_ddl"] for d in table(data_dir, "datasets")}, defaultdict(lambda: [0, 0, 0])
+    for p, _, n in parsed_payloads(data_dir):
+        own = out[p["dataset_id"], p["received_at"].replace(minute=0, second=0, microsecond=0)]
+        own[0] += 1
+        if p["dataset_id"] in ddls and status(p, ddls[p["dataset_id"]])[0] == "valid":
+            own[1] += 1
+            own[2] += n
+    return [(*k, *v) for k, v in out.items()]

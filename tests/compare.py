@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["datasets", "services", "records", "uploads", "payloads", "endpoints", "samples"]
+TABLES = ["datasets", "services", "records", "uploads", "payloads", "endpoints", "samples", "lineitem", "orders", "customer", "nation", "region"]
 
 
 def duck(data_dir: str, sql: str):

@@ -43,6 +43,35 @@ def test_compaction(spark, data_dir):
     assert not compare.diff(payloads.compact_small_batches(spark, data_dir), bruteforce.compacted(data_dir))
 
 
+REPORTS = [
+    (payloads.endpoint_manifest, bruteforce.endpoint_manifest),
+    (payloads.schema_drift_per_dataset, bruteforce.schema_drift),
+    (payloads.batch_size_histogram, bruteforce.batch_sizes),
+    (payloads.claimed_vs_decoded_rows, bruteforce.false_claims),
+    (payloads.recover_dropped_copies, bruteforce.lost_rows),
+    (jobs.stream_decode_counts, bruteforce.hourly_payloads),
+]
+
+
+@pytest.mark.parametrize("job,expected", REPORTS, ids=lambda f: f.__name__)
+def test_reports_equal_plain_ones(spark, data_dir, job, expected):
+    rows = expected(data_dir)
+    assert rows and not compare.diff(job(spark, data_dir), rows)
+
+
+def test_payloads_decode_in_any_sql(spark, odd):
+    from batchferry.operators.sql_functions import register
+    from batchferry.plans.tables import load
+
+    register(spark)
+    received = load(spark, odd, "payloads").join(load(spark, odd, "datasets").select("dataset_id", "schema_ddl"), "dataset_id", "left")
+    counts = "SELECT payload_id, count(*) FROM decode_payloads(TABLE({received})) GROUP BY payload_id"
+    ddls = {d["dataset_id"]: d["schema_ddl"] for d in bruteforce.table(odd, "datasets")}
+    valid = ((p, n) for p, _, n in bruteforce.parsed_payloads(odd) if n and p["dataset_id"] in ddls)
+    expected = [(p["payload_id"], n) for p, n in valid if bruteforce.status(p, ddls[p["dataset_id"]])[0] == "valid"]
+    assert not compare.diff(spark.sql(counts, received=received), expected)
+
+
 def test_kept_counts_add_up(spark, data_dir):
     for r in payloads.payload_validation_report(spark, data_dir).collect():
         kept = r.n_null + r.n_corrupt + r.n_schema + r.n_empty + r.n_valid
