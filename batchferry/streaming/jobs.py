@@ -1,8 +1,8 @@
 """Streaming jobs over the service's tables, read as streams of files.
 
 Each job processes what is available, keeps its progress in a checkpoint
-under the session's shared checkpoint folder, and writes through the
-exactly-once sinks of `batchferry.streaming.sinks`, so stopping and starting
+under the session's shared checkpoint folder, and writes each row or state once
+(see `batchferry.streaming.sinks`), so stopping and starting
 again (with the same `out_dir`) gives the same final tables as one
 uninterrupted run.  Each function returns the final table read back.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from batchferry.functions.schema import spark_struct
 from batchferry.operators import payloads as payload_ops
@@ -22,7 +22,7 @@ from batchferry.plans.tables import load
 from batchferry.session import work_dir
 from batchferry.sources.arrowstream import FORMAT
 from batchferry.sources.store import DatasetStore
-from batchferry.streaming.sinks import read_appended, run_until_done, stream_table, upsert_batch, write_batch
+from batchferry.streaming.sinks import append, run_until_done, stream_table, upsert_batch
 
 HOUR_MICROS = 3_600_000_000
 
@@ -73,23 +73,20 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str, out_dir: str | No
     smallest payload_id) among all copies seen."""
     out = _out(spark, "stream_ingest", out_dir)
     ddl = load(spark, data_dir, "datasets").select("dataset_id", "schema_ddl")
+    payloads = stream_table(spark, data_dir, "payloads")
+    decoded = payload_ops.decode_rows(payloads.join(ddl, "dataset_id", "left"), DECODED.names[:4], on_invalid="report")
+    # Copies are listed first: whatever is listed has its rows stored below.
+    append(payloads.select(*SEEN.names), f"{out}/seen", f"{out}/_checkpoint/seen")
+    append(decoded.withColumn("valid", F.col("reason").isNull()), f"{out}/rows", f"{out}/_checkpoint/rows", ["valid"])
+    winners = payload_ops.keep_first_copy(spark.read.schema(SEEN).parquet(f"{out}/seen")).select("payload_id")
+    rows = spark.read.schema(StructType([*DECODED.fields, StructField("valid", BooleanType())])).parquet(f"{out}/rows")
+    return rows.where("valid").join(winners, "payload_id", "left_semi").select(*DECODED.names)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*SEEN.names), f"{out}/seen", batch_id)
-        payloads = batch.join(ddl, "dataset_id", "left")
-        keys = ["dataset_id", "upload_id", "batch_index", "payload_id"]
-        decoded = payload_ops.decode_rows(payloads, keys, on_invalid="report").cache()
-        write_batch(decoded.where(F.col("reason").isNull()).drop("reason"), f"{out}/rows", batch_id)
-        write_batch(
-            decoded.where(F.col("reason").isNotNull()).select("payload_id", "upload_id", "dataset_id", "reason"),
-            f"{out}/quarantine",
-            batch_id,
-        )
-        decoded.unpersist()
 
-    run_until_done(stream_table(spark, data_dir, "payloads"), f"{out}/_checkpoint", handle)
-    winners = payload_ops.keep_first_copy(read_appended(spark, f"{out}/seen", SEEN)).select("payload_id")
-    return read_appended(spark, f"{out}/rows", DECODED).join(winners, "payload_id", "left_semi").select(*DECODED.names)
+def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The invalid payloads that stream_ingest_payloads has met so far, with the reason."""
+    stored = "payload_id bigint, upload_id bigint, dataset_id bigint, reason string, valid boolean"
+    return spark.read.schema(stored).parquet(f"{out_dir}/rows").where("not valid").drop("valid")
 
 
 WINDOW_COUNTS = spark_struct(
@@ -142,12 +139,8 @@ def stream_dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = rows.withColumn("_body_key", F.sha2("body", 256))
     keys = [c for c in RECORD_COLUMNS if c not in ("data", "body")] + ["_data_key", "_body_key"]
     distinct = rows.dropDuplicates(keys).drop("_data_key", "_body_key")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/rows", batch_id)
-
-    run_until_done(distinct, f"{out}/_checkpoint", handle)
-    return read_appended(spark, f"{out}/rows", _record_schema(spark, data_dir))
+    append(distinct, f"{out}/rows", f"{out}/_checkpoint")
+    return spark.read.schema(_record_schema(spark, data_dir)).parquet(f"{out}/rows")
 
 
 UPLOAD_STATUS = spark_struct(
@@ -190,19 +183,14 @@ def stream_upload_status(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_late_rows_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Route records more than an hour late to a quarantine table and the
-    rest to the main table; returns the quarantine."""
+    """Store records with their lag, those more than an hour late apart from the
+    rest (late=true and late=false); returns the late ones, the quarantine."""
     out = _out(spark, "stream_late", out_dir)
     rows = stream_table(spark, data_dir, "records").withColumn("lag_seconds", lag_seconds())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        late = F.col("lag_seconds") > 3600
-        write_batch(batch.where(late), f"{out}/quarantine", batch_id)
-        write_batch(batch.where(~late | F.col("lag_seconds").isNull()), f"{out}/main", batch_id)
-
-    run_until_done(rows, f"{out}/_checkpoint", handle)
-    schema = StructType(_record_schema(spark, data_dir).fields + [StructField("lag_seconds", DoubleType())])
-    return read_appended(spark, f"{out}/quarantine", schema)
+    late = F.coalesce(F.col("lag_seconds") > 3600, F.lit(False))
+    append(rows.withColumn("late", late), f"{out}/rows", f"{out}/_checkpoint", ["late"])
+    stored = _record_schema(spark, data_dir).add("lag_seconds", DoubleType()).add("late", BooleanType())
+    return spark.read.schema(stored).parquet(f"{out}/rows").where("late").drop("late")
 
 
 DECODE_COUNTS = spark_struct("dataset_id bigint, hour timestamp, n_payloads bigint, n_usable bigint, n_rows bigint")
@@ -268,14 +256,7 @@ def follow_dataset(spark: SparkSession, location: str, descriptor: str, out_dir:
     """Append what was put into a dataset since the last call to the table
     out_dir/rows, through Spark's own exactly-once file sink."""
     stream = spark.readStream.format(FORMAT).option("location", location).option("descriptor", descriptor).load()
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .option("path", f"{out_dir}/rows")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    append(stream, f"{out_dir}/rows", f"{out_dir}/_checkpoint")
 
 
 def stream_follow_dataset(spark: SparkSession, data_dir: str, n_writes: int = 3) -> DataFrame:

@@ -1,31 +1,20 @@
-"""Exactly-once sinks for Structured Streaming micro-batches.
-
-Every attempt at a micro-batch writes into a new, uniquely named folder.
-When the write has finished, a marker `_committed/batch-<n>` naming that
-folder is published by an atomic rename.  A batch replayed after a stop
-(same id and rows, as the checkpoint guarantees) finds its marker and is
-skipped; an attempt that died before its marker stays invisible.  Nothing is
-ever deleted or overwritten.  Every COMPACT_EVERY batches the markers so far
-are summarised in one `_committed/upto-<n>.json` list, so a reader opens that
-list and the few markers after it, not one file per batch ever run.  Readers
-see:
-
-- append sinks: the union of the committed folders;
-- upsert sinks (stateful results in update mode): a table with one row per
-  key, into which every batch is merged (see `batchferry.operators.upserts`).
+"""Streams of the service's tables, and where their results go.
+
+Rows that only arrive are appended with Spark's own file sink.  Results that
+change (aggregates in update mode) are merged into a table with one row per key
+(see `batchferry.operators.upserts`); a micro-batch that is run again after a
+stop merges to the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from batchferry.operators.upserts import merge_latest
 
-COMPACT_EVERY = 64
 #: A micro-batch takes files of about so much together; what is left follows in the next ones.
 BATCH_BYTES = 64 << 30
 
@@ -51,77 +40,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
-def _markers(folder: str) -> tuple:
-    from batchferry.sources.store import open_location
-
-    fs, root = open_location(folder)
-    return fs, f"{root}/_committed"
-
-
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows exactly once."""
-    import uuid
-
-    fs, markers = _markers(folder)
-    marker = f"{markers}/batch-{batch_id:012d}"
-    if fs.get_file_info(marker).type.name != "NotFound":
-        return
-    attempt = f"attempt-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{attempt}")
-    fs.create_dir(markers, recursive=True)
-    pending = f"{markers}/.pending-{attempt}"
-    with fs.open_output_stream(pending) as out:
-        out.write(attempt.encode())
-    fs.move(pending, marker)
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        _summarise(folder, batch_id)
-
-
-def _committed(folder: str) -> tuple[list[str], int]:
-    """Attempt folders of committed batches, and the highest batch id seen."""
-    import json
-
-    import pyarrow.fs as pafs
-
-    fs, markers = _markers(folder)
-    infos = [i for i in fs.get_file_info(pafs.FileSelector(markers, allow_not_found=True)) if i.type == pafs.FileType.File]
-    summaries = sorted(i.path for i in infos if i.base_name.startswith("upto-") and i.base_name.endswith(".json"))
-    names, upto = [], -1
-    if summaries:
-        with fs.open_input_stream(summaries[-1]) as f:
-            doc = json.loads(f.read().decode())
-        names, upto = list(doc["attempts"]), doc["upto"]
-    last = upto
-    for info in sorted(infos, key=lambda i: i.path):
-        if not info.base_name.startswith("batch-"):
-            continue
-        n = int(info.base_name[len("batch-") :])
-        if n > upto:
-            with fs.open_input_stream(info.path) as f:
-                names.append(f.read().decode())
-            last = max(last, n)
-    return names, last
-
-
-def _summarise(folder: str, batch_id: int) -> None:
-    """Publish the list of committed attempts up to batch_id (by rename)."""
-    import json
-
-    names, last = _committed(folder)
-    if last != batch_id:
-        return
-    fs, markers = _markers(folder)
-    pending = f"{markers}/.pending-upto-{batch_id:012d}"
-    with fs.open_output_stream(pending) as out:
-        out.write(json.dumps({"upto": batch_id, "attempts": names}).encode())
-    fs.move(pending, f"{markers}/upto-{batch_id:012d}.json")
-
-
-def committed_paths(folder: str) -> list[str]:
-    """Folders of all committed batches of a sink."""
-    return [f"{folder.rstrip('/')}/{name}" for name in _committed(folder)[0]]
-
-
 def run_until_done(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
     """Process everything available now, then stop; resumes from checkpoint."""
     query = (
@@ -136,12 +54,18 @@ def run_until_done(stream: DataFrame, checkpoint: str, handler: Callable[[DataFr
         raise RuntimeError(str(query.exception()))
 
 
-def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All rows of an append sink (empty with the given schema if nothing arrived)."""
-    paths = committed_paths(folder)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+def append(stream: DataFrame, folder: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
+    """Append everything available now to the Parquet table at folder, then stop.
+    Spark's file sink lists each micro-batch's files once, also after a restart."""
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", folder)
+        .partitionBy(*partition_by)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def upsert_batch(df: DataFrame, folder: str, keys: list[str], batch_id: int) -> None:

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+import bruteforce
 import compare
 from batchferry.operators.upserts import merge_latest, read_current
 from batchferry.plans import tables
@@ -90,24 +91,18 @@ def test_upsert_is_idempotent_and_order_free(spark, odd, tmp_path):
     assert compare.as_multiset(read_current(spark, in_steps).collect()) == compare.as_multiset(expected)
 
 
-def test_sink_markers_are_summarised_and_replays_skipped(spark, tmp_path, monkeypatch):
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    from batchferry.streaming import sinks
-
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 3)
-    folder = f"file://{tmp_path}/sink"
-    schema = StructType([StructField("k", LongType()), StructField("v", LongType()), StructField("batch_id", LongType())])
-    for batch_id in range(8):
-        rows = [(batch_id % 2, batch_id, batch_id), (10 + batch_id, batch_id, batch_id)]
-        df = spark.createDataFrame(rows, schema)
-        sinks.write_batch(df, folder, batch_id)
-        sinks.write_batch(df, folder, batch_id)
-    markers = sorted(os.listdir(f"{tmp_path}/sink/_committed"))
-    assert [m for m in markers if m.startswith("upto-")] == ["upto-000000000002.json", "upto-000000000005.json"]
-    paths = sinks.committed_paths(folder)
-    assert len(paths) == 8 and [p.rsplit("/", 1)[1][:20] for p in paths] == [f"attempt-{b:012d}" for b in range(8)]
-    assert sinks.read_appended(spark, folder, schema).count() == 16
+def test_ingest_keeps_one_copy_across_restarts(spark, odd, tmp_path):
+    staged, out_dir = tmp_path / "tables", f"file://{tmp_path}/out"
+    staged.mkdir()
+    add = split_copy(odd, str(staged), "payloads", 3)
+    for _ in range(3):
+        add()
+        final = jobs.stream_ingest_payloads(spark, str(staged), out_dir=out_dir)
+    assert not compare.diff(final, bruteforce.decoded_rows(odd))
+    ddls = {d["dataset_id"]: d["schema_ddl"] for d in bruteforce.table(odd, "datasets")}
+    found = ((p, bruteforce.status(p, ddls[p["dataset_id"]])[0]) for p in bruteforce.table(odd, "payloads"))
+    invalid = [(p["payload_id"], p["upload_id"], p["dataset_id"], reason) for p, reason in found if reason != "valid"]
+    assert not compare.diff(jobs.ingest_quarantine(spark, out_dir), invalid)
 
 
 def test_upsert_sink_stores_one_row_per_key(spark, tmp_path):
