@@ -8,10 +8,10 @@ size, so the strings are first dealt into groups that can't repeat each other:
     whose next bytes have the smallest hash.  Equal strings have equal anchors,
     and neighbouring strings mostly share theirs, so an anchor's strings form
     one short segment of text.
-2.  Anchors that occur once have no repeats.  Segments that are equal as a whole
-    are repeats as a whole, and one of them stands for all.
-3.  What is left, the different segments around equal anchors, is searched with
-    a suffix array for each group.  Only the suffixes smaller than their
+2.  Anchors that occur once have no repeats.  Of segments that are equal as a
+    whole, two are searched for all of them.
+3.  These pairs, and the different segments around equal anchors, are searched
+    with a suffix array for each group.  Only the suffixes smaller than their
     successors are sorted; scans over the buckets of first bytes put the others
     in place.  Neighbours with a common prefix of `length` bytes are repeats.
 
@@ -158,32 +158,37 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     common = stored(map_batches(rows.select("text"), keys, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "common")
     found = stored(map_batches(rows, places, "key long, whole long, id long, text_hash long, start long, stop long").join(common.hint("merge"), "key"), "anchors")
 
-    contents = stored(found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "start", "stop")).alias("one")), "contents")
-    again = found.join(contents.where("n > 1").select("key", "whole"), ["key", "whole"]).select("id", "text_hash", "start", "stop")
+    place = F.struct("id", "text_hash", "start", "stop")
+    contents = stored(found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(place).alias("one"), F.max(place).alias("other")), "contents")
+    # Two copies of each repeated segment are searched by themselves.  `base` is
+    # where a segment's places count from: its document's start or its own.
+    copies = F.posexplode(F.array("one", "other")).alias("second", "at")
+    pairs = contents.where("n > 1").select("key", "whole", copies)
+    pairs = pairs.select("at.*", F.xxhash64("key", "whole").alias("bin"), "key", "whole", (F.col("second") == 0).alias("open"), F.lit(0).cast("long").alias("base"))
     sizes = contents.groupBy("key").agg(F.count("*").alias("segments")).where("segments > 1")
-    mixed = contents.join(sizes, "key").select("one.*", "key", "segments", (F.col("n") == 1).alias("open"))
+    mixed = contents.join(sizes, "key").select("one.*", F.col("key").alias("bin"), "key", F.lit(None).cast("long").alias("whole"), (F.col("n") == 1).alias("open"), F.col("one.start").alias("base"), "segments")
 
     def cut(some: DataFrame) -> DataFrame:
         """The segments' text."""
-        wanted = some.groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "open", "start", "stop")).alias("cuts"))
+        wanted = some.groupBy("id", "text_hash").agg(F.collect_list(F.struct("bin", "key", "whole", "open", "base", "start", "stop")).alias("cuts"))
         texts = keyed(docs).join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
         segment = F.substring("text", F.col("cut.start").cast("int") + 1, (F.col("cut.stop") - F.col("cut.start")).cast("int"))
-        return texts.select("id", "text_hash", "text", F.explode("cuts").alias("cut")).select("cut.key", "id", "text_hash", "cut.open", "cut.start", segment.alias("segment"))
+        return texts.select("id", "text_hash", "text", F.explode("cuts").alias("cut")).select("cut.bin", "cut.key", "cut.whole", "id", "text_hash", "cut.open", "cut.base", segment.alias("segment"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(own: list[tuple]) -> pa.RecordBatch:
             out = []
-            for (_, doc_id, text_hash, is_open, start, _), starts in zip(own, repeats_in([r[-1] for r in own], length), strict=True):
+            for (_, key, whole, doc_id, text_hash, is_open, base, _), starts in zip(own, repeats_in([r[-1] for r in own], length), strict=True):
                 if is_open and len(starts):
                     # Strings that overlap or touch make one span.
                     breaks = np.flatnonzero(np.diff(starts) > length)
                     firsts, lasts = starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]
-                    out += [(doc_id, text_hash, start + a, start + b + length) for a, b in zip(firsts.tolist(), lasts.tolist(), strict=True)]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out, strict=True)) or [[]] * 4], ["id", "text_hash", "start", "stop"])
+                    out += [(key, whole, doc_id, text_hash, base + a, base + b + length) for a, b in zip(firsts.tolist(), lasts.tolist(), strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out, strict=True)) or [[]] * 6], ["key", "whole", "id", "text_hash", "start", "stop"])
 
         own, size = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "text_hash", "open", "start", "segment")), strict=True):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("bin", "key", "whole", "id", "text_hash", "open", "base", "segment")), strict=True):
                 if size >= ARRAY_BYTES and row[0] != own[-1][0]:
                     yield spans(own)
                     own, size = [], 0
@@ -192,17 +197,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
         if own:
             yield spans(own)
 
-    few = cut(mixed.where(F.col("segments") <= group)).repartition("key").sortWithinPartitions("key")
-    searched = few.mapInArrow(search, "id long, text_hash long, start long, stop long")
+    few = cut(mixed.where(F.col("segments") <= group).drop("segments").unionByName(pairs)).repartition("bin").sortWithinPartitions("bin")
+    searched = stored(few.mapInArrow(search, "key long, whole long, id long, text_hash long, start long, stop long"), "searched")
+    # What was found in one copy holds for all.
+    inside = searched.where("whole is not null").select("key", "whole", F.col("start").alias("first"), F.col("stop").alias("last")).distinct()
+    again = found.join(inside, ["key", "whole"]).select("id", "text_hash", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop"))
+    alone = searched.where("whole is null").select("id", "text_hash", "start", "stop")
 
     at = F.explode(F.sequence(F.lit(0), F.octet_length("segment") - length)).alias("at")
-    strings = cut(mixed.where(F.col("segments") > group)).select("id", "text_hash", "open", "start", "segment", at)
+    strings = cut(mixed.where(F.col("segments") > group)).select("id", "text_hash", "open", "base", "segment", at)
     string = F.substring("segment", F.col("at") + 1, length)
-    strings = strings.select("id", "text_hash", "open", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b"))
+    strings = strings.select("id", "text_hash", "open", (F.col("base") + F.col("at")).alias("start"), F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b"))
     twice = strings.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
     counted = strings.where("open").join(twice, ["a", "b"]).select("id", "text_hash", "start", (F.col("start") + length).alias("stop"))
 
-    every = again.unionByName(searched).unionByName(counted)
+    every = again.unionByName(alone).unionByName(counted)
     return every.groupBy(F.col("id").alias("doc_id"), "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
