@@ -7,6 +7,8 @@ the order of their bounds until one falls below the query's k-th best score.
 
 The queries are sent to the tasks in blocks of bounded size, and each block is
 compared with all vectors in one scan; only its best k of each task are shuffled.
+A block's results are stored before the next one is sent, so driver and executors
+hold one block at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchferry.llm.common import table
+from batchferry.session import work_dir
 
 #: Rows of a block of vectors, and queries sent at once.
 BLOCK, QUERIES = 512, 8192
@@ -70,14 +73,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     Components count as floor(scale * x), so scores are exact (they must fit a
     long).  A query isn't compared with rows of its own id or another length.
     Rows without an id, and vectors with null or non-finite components, take no
-    part; repeated queries have results each.
+    part; repeated queries have results each.  Runs when called.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     rows = vectors.where(F.col("vec_id").isNotNull() & usable("embedding")).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    spark, schema = vectors.sparkSession, "query long, query_id long, vec_id long, score long"
-    result, number, block = spark.createDataFrame([], schema), 0, []
+    spark, path = vectors.sparkSession, work_dir(vectors.sparkSession, "best")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    number, block = 0, []
 
-    def against_all(block: list) -> DataFrame:
+    def search_all(block: list) -> None:
         by_length = {}
         for n, (i, v) in enumerate(block, number - len(block)):
             by_length.setdefault(len(v), []).append((n, i, v))
@@ -97,17 +101,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
                 for n, i, (scores, names) in zip(numbers, own, best[d].found, strict=True):
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (np.full(len(names), n), np.full(len(names), i), names, scores)], ["query", "query_id", "vec_id", "score"])
 
-        return rows.select("vec_id", "vector").mapInArrow(scan, schema)
+        found = rows.select("vec_id", "vector").mapInArrow(scan, "query long, query_id long, vec_id long, score long")
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
+        sent.destroy()
 
     for row in rows.where("is_query").select("vec_id", "vector").toLocalIterator():
         number += 1
         block.append((row[0], row[1]))
         if len(block) == QUERIES:
-            result, block = result.unionByName(against_all(block)), []
-    if block:
-        result = result.unionByName(against_all(block))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return result.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            search_all(block)
+            block = []
+    if block or not number:
+        search_all(block)
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(path)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
