@@ -1,9 +1,12 @@
 """Token counts of made-up flat files, with boundaries at every place of a block."""
 
+import base64
+import os
 import random
 
 import numpy as np
 import pytest
+import tiktoken
 from batchferry.llm import tokens
 
 
@@ -29,3 +32,13 @@ def test_broken_and_missing_files(spark, tmp_path):
     (tmp_path / "odd").write_bytes(b"abc")
     with pytest.raises(Exception, match="whole number of tokens"):
         tokens.document_tokens(tokens.token_files(spark, str(tmp_path)), str(tmp_path), 9).count()
+
+
+def test_counts_equal_those_of_the_tokenizer(spark, tmp_path):
+    rows = [(n, "It's a test, n° 12 " * n) for n in range(60)] + [(3, "same id, other text"), (100, None), (101, ""), (102, "naïve 東京\n\n  x"), (103, "long " * 50_000), (None, "no id")]
+    spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, path string").repartition(7).write.parquet(f"{tmp_path}/documents.parquet")
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken", "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    plain = tiktoken.Encoding("plain", pat_str=tokens.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    expected = [(i, len(plain.encode_ordinary(text or ""))) for i, text in rows]
+    assert sorted(map(tuple, tokens.count_tokens(spark, str(tmp_path)).collect()), key=repr) == sorted(expected, key=repr)
