@@ -35,8 +35,8 @@ from batchferry.llm.common import as_bytes, map_batches, stored, table
 LENGTH = 200
 #: Text is hashed in pieces of so many bytes, each with what follows for one string.
 PIECE = 1 << 18
-#: A suffix array covers about so much text, and a group at most so many segments.
-ARRAY_BYTES, GROUP = 1 << 20, 4000
+#: A suffix array covers about so much text (small ones sort faster), and a group at most so many segments.
+ARRAY_BYTES, GROUP = 1 << 17, 4000
 
 
 def suffix_array(text: bytes, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
