@@ -1,11 +1,15 @@
 """Exact k nearest neighbours within groups, without a row per pair.
 
-Vectors of each group are hashed into blocks of about BLOCK_ROWS; each
+Vectors of each group are hashed into blocks of about BLOCK_ROWS candidates, or
+an eighth as many queries; each
 (query block, candidate block) pair of a group is one row, whose task
 computes the exact local top k in NumPy, and the local results are merged per
 query.  Blocks keep a hot group spread over many tasks, and pairs of vectors
 are only ever formed inside a task, QUERY_CHUNK queries at a time.
 
+Inside a task, single-precision matrix products bound every distance, and only
+the candidates that these bounds leave are measured in double precision.
+
 Every query block meets every candidate block of its group, so the shuffled
 volume grows with n_queries * n_candidates / BLOCK_ROWS.  Pruning cells by the
 triangle inequality was measured on the training samples and ruled out
@@ -21,8 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-BLOCK_ROWS = 2048
-QUERY_CHUNK = 32
+BLOCK_ROWS = 65536
+#: Candidates of a block for each query of one.
+CANDIDATES_PER_QUERY = 8
+QUERY_CHUNK = 128
+#: Candidates of a block whose distances one matrix product bounds.
+SLAB_ROWS = 2048
+#: Distances that are measured in double precision at a time.
+EXACT_CHUNK = 512
+#: Vectors longer than this could overflow single precision; they are measured directly.
+LONGEST = 1e15
 # Parts in which the vectors of one group look up how many blocks it has.
 SLICES = 64
 
@@ -43,39 +55,88 @@ def _matrix(vecs: pa.Array) -> np.ndarray:
     return flat.reshape(len(vecs), -1)
 
 
+def _few_copies(c: np.ndarray, cid: np.ndarray, k: int) -> np.ndarray:
+    """The candidates without those that have k equal vectors with smaller ids,
+    which are among no query's k nearest."""
+    same = np.unique(np.ascontiguousarray(c).view(f"V{c.itemsize * c.shape[1]}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((cid, same))
+    earlier = np.arange(len(c)) - np.searchsorted(same[order], same[order])
+    return np.sort(order[earlier < k])
+
+
+def _near(q: np.ndarray, c: np.ndarray, k: int):
+    """For QUERY_CHUNK queries at a time, pairs (query, candidate) that hold
+    every query's k nearest candidates, and few others.
+
+    A product of float32 matrices gives |c|^2 - 2qc, which orders the candidates
+    of a query, up to a rounding error.  Candidates SLAB_ROWS apart form a set.
+    The k-th smallest of the sets' minima is no less than the k-th smallest
+    value, so that sets above it, by more than the error, hold no neighbour."""
+    n, dims = c.shape
+    width = min(n, max(SLAB_ROWS, k))
+    lengths = (c * c).sum(axis=1)
+    right = np.column_stack((c, lengths)).astype(np.float32)
+    left = np.column_stack((-2 * q, np.ones(len(q)))).astype(np.float32)
+    error = (dims + 8) * np.finfo(np.float32).eps * (np.sqrt((q * q).sum(axis=1)) + np.sqrt(lengths.max())) ** 2 + 1e-30
+    whole = n - n % width
+    products = np.empty((min(QUERY_CHUNK, len(q)), width), np.float32)
+    for lo in range(0, len(q), QUERY_CHUNK):
+        part = left[lo : lo + QUERY_CHUNK]
+        least, values = part @ right[:width].T, products[: len(part)]
+        for start in range(width, whole, width):
+            np.minimum(least, np.matmul(part, right[start : start + width].T, out=values), out=least)
+        if whole < n:
+            rest = least[:, : n - whole]
+            np.minimum(rest, part @ right[whole:].T, out=rest)
+        limit = np.partition(least, k - 1, axis=1)[:, k - 1] + 2 * error[lo : lo + QUERY_CHUNK]
+        rows, sets = np.nonzero(least <= limit[:, None])
+        members = sets[:, None] + np.arange(0, n, width)
+        inside = members < n
+        yield lo + np.repeat(rows, inside.sum(axis=1)), members[inside]
+
+
+def _every(q: np.ndarray, c: np.ndarray, k: int):
+    """All pairs (query, candidate), some whole queries at a time."""
+    step = max(1, EXACT_CHUNK // len(c))
+    for lo in range(0, len(q), step):
+        rows = np.arange(lo, min(lo + step, len(q)))
+        yield np.repeat(rows, len(c)), np.tile(np.arange(len(c)), len(rows))
+
+
+def _top_k(q: np.ndarray, c: np.ndarray, cid: np.ndarray, k: int, pairs):
+    """Each query's k nearest among its pairs, ties to the smaller candidate id:
+    query numbers, candidate ids and distances."""
+    for rows, cols in pairs:
+        d2 = np.empty(len(rows))
+        for lo in range(0, len(rows), EXACT_CHUNK):
+            some = slice(lo, lo + EXACT_CHUNK)
+            d2[some] = ((q[rows[some]] - c[cols[some]]) ** 2).sum(axis=1)
+        order = np.lexsort((cid[cols], d2, rows))
+        first = np.searchsorted(rows[order], rows[order])
+        order = order[np.arange(len(order)) - first < k]
+        yield rows[order], cid[cols[order]], np.sqrt(d2[order])
+
+
 def _block_top_k(k: int):
     """Exact top k per query of one (query block, candidate block) pair, ties
-    to the smaller neighbour id, QUERY_CHUNK queries at a time."""
+    to the smaller neighbour id.  Vectors too long for single precision, or
+    infinite, meet all others in double precision, so that a query may have up
+    to k results from each kind of candidate."""
 
     def run(batches):
         for batch in batches:
-            q_vecs, c_vecs = batch.column("q_vecs"), batch.column("c_vecs")
-            q_ids_col, c_ids_col = batch.column("q_ids"), batch.column("c_ids")
-            for r in range(batch.num_rows):
-                q_ids = q_ids_col[r].values.to_numpy(zero_copy_only=False).astype(np.int64)
-                cid = c_ids_col[r].values.to_numpy(zero_copy_only=False).astype(np.int64)
-                q, c = _matrix(q_vecs[r].values), _matrix(c_vecs[r].values)
-                kk = min(k, len(cid))
-                if kk == 0 or len(q_ids) == 0:
-                    continue
-                out_q, out_n, out_d = [], [], []
-                for lo in range(0, len(q_ids), QUERY_CHUNK):
-                    d2 = ((q[lo : lo + QUERY_CHUNK, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-                    for i in range(d2.shape[0]):
-                        row = d2[i]
-                        if len(row) > kk:
-                            kth = np.partition(row, kk - 1)[kk - 1]
-                            cand = np.flatnonzero(row <= kth)
-                        else:
-                            cand = np.arange(len(row))
-                        order = cand[np.lexsort((cid[cand], row[cand]))][:kk]
-                        out_q.append(np.full(kk, q_ids[lo + i], dtype=np.int64))
-                        out_n.append(cid[order])
-                        out_d.append(np.sqrt(row[order]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out_q)), pa.array(np.concatenate(out_n)), pa.array(np.concatenate(out_d))],
-                    names=["sample_id", "neighbor_id", "distance"],
-                )
+            for q_ids, q_vecs, c_ids, c_vecs in zip(*(batch.column(name) for name in ("q_ids", "q_vecs", "c_ids", "c_vecs")), strict=True):
+                qid, cid = (ids.values.to_numpy(zero_copy_only=False).astype(np.int64) for ids in (q_ids, c_ids))
+                q, c = _matrix(q_vecs.values), _matrix(c_vecs.values)
+                kept = _few_copies(c, cid, k)
+                c, cid = c[kept], cid[kept]
+                q_short, c_short = ((m * m).sum(axis=1) < LONGEST**2 for m in (q, c))
+                for mine, others, pairs in ((q_short, c_short, _near), (q_short, ~c_short, _every), (~q_short, c_short | True, _every)):
+                    if mine.any() and others.any():
+                        own, near = q[mine], c[others]
+                        with np.errstate(invalid="ignore"):
+                            for rows, ids, distances in _top_k(own, near, cid[others], k, pairs(own, near, min(k, len(near)))):
+                                yield pa.RecordBatch.from_arrays([pa.array(qid[mine][rows]), pa.array(ids), pa.array(distances)], names=PAIR_OUT.names)
 
     return run
 
@@ -101,10 +162,10 @@ def _blocks(vectors: DataFrame, sizes: DataFrame, side: str, other: str) -> Data
 
 
 def _all_block_pairs(queries: DataFrame, cands: DataFrame, k: int) -> DataFrame:
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("_g").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).alias(name))
+    def count(df: DataFrame, rows: int, name: str) -> DataFrame:
+        return df.groupBy("_g").agg(F.ceil(F.count("*") / F.lit(rows)).alias(name))
 
-    sizes = count(queries, "q_blocks").join(count(cands, "c_blocks"), "_g")
+    sizes = count(queries, BLOCK_ROWS // CANDIDATES_PER_QUERY, "q_blocks").join(count(cands, BLOCK_ROWS, "c_blocks"), "_g")
     sizes = sizes.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     pairs = _blocks(queries, sizes, "q", "c").join(_blocks(cands, sizes, "c", "q"), ["_g", "q_block", "c_block"])
     return _merge(pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs").mapInArrow(_block_top_k(k), PAIR_OUT), k)

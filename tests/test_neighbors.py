@@ -5,6 +5,7 @@ blocks."""
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchferry.operators import neighbors
@@ -70,3 +71,43 @@ def test_nearest_within_groups_equals_all_pairs(spark, monkeypatch, block_rows):
     rounded = {(r.sample_id, r.rank, r.neighbor_id, round(r.distance, 9)) for r in got}
     assert len(got) == len(rounded)
     assert rounded == brute(queries, cands, 5)
+
+
+def block(q, c, k):
+    """What a task finds for one pair of blocks, and a plain search of the same."""
+    row = {"q_ids": list(range(len(q))), "q_vecs": q.tolist(), "c_ids": list(range(len(c))), "c_vecs": c.tolist()}
+    kinds = {"q_ids": pa.list_(pa.int64()), "c_ids": pa.list_(pa.int64()), "q_vecs": pa.list_(pa.list_(pa.float32())), "c_vecs": pa.list_(pa.list_(pa.float32()))}
+    batch = pa.RecordBatch.from_pylist([row], pa.schema(list(kinds.items())))
+    found = [r for b in neighbors._block_top_k(k)([batch]) for r in zip(*(col.to_pylist() for col in b.columns), strict=True)]
+    with np.errstate(invalid="ignore"):
+        d = np.sqrt(((q.astype(float)[:, None] - c.astype(float)) ** 2).sum(axis=2))
+    order = np.argsort(d, axis=1, kind="stable")[:, :k]
+    return found, [(i, int(j), float(d[i, j])) for i in range(len(q)) for j in order[i]]
+
+
+def test_rounding_and_copies_lose_no_neighbour():
+    # Made-up vectors far from the origin, where single precision can't tell
+    # near candidates apart; every third one is a copy of the first.
+    rng = np.random.default_rng(5)
+    c = (1000 + rng.normal(0, 0.01, (5000, 64))).astype(np.float32)
+    c[::3] = c[0]
+    q = np.concatenate((c[:20], (1000 + rng.normal(0, 0.01, (280, 64))).astype(np.float32)))
+    found, expected = block(q, c, 5)
+    assert sorted(found) == sorted(expected)
+
+
+def test_huge_and_infinite_vectors_are_compared_too():
+    rng = np.random.default_rng(6)
+    c = rng.normal(0, 1, (50, 4)).astype(np.float32)
+    c[3], c[4], c[5, 0] = 1e30, 2e30, np.inf
+    q = np.concatenate((c[:7], rng.normal(0, 1, (3, 4)).astype(np.float32)))
+    found, expected = block(q, c, 5)
+    # Each kind of candidate may add its own k; the nearest of all are among them.
+    nearest = [r for i in range(len(q)) for r in sorted((r for r in found if r[0] == i), key=lambda r: (r[2] != r[2], r[2], r[1]))[:5]]
+    assert repr(nearest) == repr(expected)
+
+
+def test_few_distances_are_measured_one_by_one():
+    rng = np.random.default_rng(7)
+    q, c = (rng.normal(0, 1, (n, 64)) for n in (300, 30000))
+    assert sum(len(rows) for rows, _ in neighbors._near(q, c, 5)) < 100 * len(q)
