@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +60,14 @@ class WordIds:
     def of(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, `end` after each, and where each text's begin and end."""
         words = [t.split() for t in texts]
-        new = [w for w in dict.fromkeys(w for own in words for w in own) if w not in self.places]
+        flat_words = list(chain.from_iterable(words))
+        places = np.fromiter(map(self.places.get, flat_words, repeat(-1)), np.int64, len(flat_words))
+        missing = np.flatnonzero(places < 0)
+        unknown = [flat_words[i] for i in missing.tolist()]
+        new = list(dict.fromkeys(unknown))
         if new:
             self.learn(new)
-        places = np.fromiter((self.places[w] for own in words for w in own), np.int64)
+            places[missing] = [self.places[w] for w in unknown]
         first, lengths = self.ends[places], self.ends[places + 1] - self.ends[places]
         n_words = np.array([len(own) for own in words])
         before = np.append(0, np.cumsum(lengths))
