@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from batchferry.operators.kmeans import kmeans_assign
+from batchferry.operators.kmeans import COST, kmeans_assign, pack_vectors, pass_totals, settle_points
 from batchferry.plans import records, samples
 
 
@@ -168,6 +168,27 @@ def test_kmeans_needs_k_distinct_vectors(spark):
         kmeans_assign(spark, df, 2, runs=2, seed=0)
 
 
+def test_kmeans_late_passes_read_only_points_near_borders(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6000, 3)) + 8.0 * rng.integers(0, 2, size=(6000, 1))
+    df = spark.createDataFrame([([float(v) for v in row],) for row in x], "vec array<double>").repartition(2)
+    blocks = pack_vectors(df, 3)
+    centers = np.array([[[0.0] * 3, [7.5] * 3, [8.5] * 3], [[-0.5] * 3, [0.5] * 3, [8.0] * 3]])
+    reach = np.array([[0.02, 0.05, 0.05], [0.05, 0.03, 0.0]])
+    settled = settle_points(blocks, [0, 1], centers, reach)
+    read = settled.selectExpr("sum(length(points)) / 24").first()[0]
+    assert 0 < read < 0.2 * 2 * len(x)
+    # Centres that moved by no more than their reach give the same totals from both.
+    step = rng.normal(size=centers.shape)
+    moved = centers + step * (0.99 * reach / np.sqrt((step**2).sum(axis=2)))[:, :, None]
+    every = pass_totals(blocks, [0, 1], moved, centers, reach)
+    few = pass_totals(settled, [0, 1], moved, centers, reach)
+    assert np.allclose(few[:, : COST + 1], every[:, : COST + 1], rtol=1e-9)
+    assert (few[:, COST + 1] > 0).tolist() == (every[:, COST + 1] > 0).tolist()
+    d = ((x[:, None, None, :] - moved[None]) ** 2).sum(axis=3)
+    assert np.allclose(every[:, COST], d.min(axis=2).sum(axis=0))
+
+
 def test_pca_matches_numpy(spark, sf001):
     _, _, x = valid_matrix(sf001)
     w, v = np.linalg.eigh(np.cov(x, rowvar=False))
