nearest_neighbors query: shuffle vectors once, straight to their pairs of blocks

Symptom: the search shuffled over five times the bytes that it read.
Evidence: on 80,160 samples each vector was written to shuffle files five times: twice to find distinct samples, once to look up its group's number of blocks, once to collect blocks and once to join them.
Fix: distinct vectors are stored once, and so are the small block counts, so that Spark knows their size and broadcasts them only where they are small; a cogroup then brings vectors directly to the task of their pair of blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 377 s, shuffle 2.19 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 172 -> 151 MB; at 6 GB of input CPU 6120 -> 6650 s, shuffle 51.52 -> 23.55 GB, spill 0.49 -> 0.00 GB, read 2.97 -> 2.88 GB, longest task 110 -> 69 s, peak JVM execution memory of a task 1007 -> 470 MB; with hot keys, at 1 GB of input CPU 464 -> 425 s, shuffle 2.19 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 172 -> 151 MB.

@@ -1,11 +1,12 @@
 """Exact k nearest neighbours within groups, without a row per pair.
 
 Vectors of each group are hashed into blocks of about BLOCK_ROWS candidates, or
-an eighth as many queries; each
-(query block, candidate block) pair of a group is one row, whose task
-computes the exact local top k in NumPy, and the local results are merged per
-query.  Blocks keep a hot group spread over many tasks, and pairs of vectors
-are only ever formed inside a task, QUERY_CHUNK queries at a time.
+an eighth as many queries; each (query block, candidate block) pair of a group
+meets in one task, which computes the exact local top k in NumPy, and the local
+results are merged per query.  Blocks keep a hot group spread over many tasks,
+and pairs of vectors are only ever formed inside a task, QUERY_CHUNK queries at
+a time.  Vectors are stored first and then shuffled once, straight to their
+pairs of blocks.
 
 Inside a task, single-precision matrix products bound every distance, and only
 the candidates that these bounds leave are measured in double precision.
@@ -21,10 +22,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from batchferry.session import work_dir
+
 BLOCK_ROWS = 65536
 #: Candidates of a block for each query of one.
 CANDIDATES_PER_QUERY = 8
@@ -35,8 +38,6 @@ SLAB_ROWS = 2048
 EXACT_CHUNK = 512
 #: Vectors longer than this could overflow single precision; they are measured directly.
 LONGEST = 1e15
-# Parts in which the vectors of one group look up how many blocks it has.
-SLICES = 64
 
 PAIR_OUT = StructType(
     [
@@ -126,7 +127,7 @@ def _block_top_k(k: int):
     def run(batches):
         for batch in batches:
             for q_ids, q_vecs, c_ids, c_vecs in zip(*(batch.column(name) for name in ("q_ids", "q_vecs", "c_ids", "c_vecs")), strict=True):
-                qid, cid = (ids.values.to_numpy(zero_copy_only=False).astype(np.int64) for ids in (q_ids, c_ids))
+                qid, cid = (ids.values.to_numpy() for ids in (q_ids, c_ids))
                 q, c = _matrix(q_vecs.values), _matrix(c_vecs.values)
                 kept = _few_copies(c, cid, k)
                 c, cid = c[kept], cid[kept]
@@ -150,32 +151,59 @@ def _merge(local: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _blocks(vectors: DataFrame, sizes: DataFrame, side: str, other: str) -> DataFrame:
-    """Vectors hashed into blocks of their group, each block once for every
-    block of the other side.  A group's vectors meet its sizes in SLICES parts
-    and then travel by block, so no step holds a whole group."""
-    placed = vectors.withColumn("_slice", F.pmod(F.xxhash64("_id"), F.lit(SLICES)).cast("int")).join(sizes, ["_g", "_slice"])
-    blocks = placed.groupBy("_g", F.pmod(F.xxhash64("_id"), F.col(f"{side}_blocks")).alias(f"{side}_block")).agg(
-        F.collect_list("_id").alias(f"{side}_ids"), F.collect_list("_vec").alias(f"{side}_vecs"), F.first(f"{other}_blocks").alias("_others")
-    )
-    return blocks.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_others") - 1))).drop("_others")
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """df as a table in the shared work folder: made once, and of a size that
+    Spark knows when it plans a join."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _in_blocks(vectors: DataFrame, sizes: DataFrame, side: str, other: str) -> GroupedData:
+    """Vectors by pair of blocks: each is hashed into a block of its group and
+    meets every block of the other side."""
+    block = F.pmod(F.xxhash64("_id"), F.col(f"{side}_blocks"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1))
+    placed = vectors.join(sizes, "_g").select("_g", block.alias(f"{side}_block"), others.alias(f"{other}_block"), "_id", "_vec")
+    # Both sides come from one table; toDF() tells their columns apart.
+    return placed.toDF(*placed.columns).groupBy("_g", "q_block", "c_block")
+
+
+def _pair_top_k(k: int):
+    """_block_top_k for the vectors of one pair of blocks."""
+    top_k = _block_top_k(k)
+
+    def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        columns = [t.column(name).combine_chunks() for t in (queries, candidates) for name in ("_id", "_vec")]
+        row = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+        pair = pa.RecordBatch.from_arrays(row, names=["q_ids", "q_vecs", "c_ids", "c_vecs"])
+        found = top_k([pair]) if queries.num_rows and candidates.num_rows else []
+        return pa.Table.from_batches(found, pa.schema([("sample_id", pa.int64()), ("neighbor_id", pa.int64()), ("distance", pa.float64())]))
+
+    return run
 
 
 def _all_block_pairs(queries: DataFrame, cands: DataFrame, k: int) -> DataFrame:
-    def count(df: DataFrame, rows: int, name: str) -> DataFrame:
-        return df.groupBy("_g").agg(F.ceil(F.count("*") / F.lit(rows)).alias(name))
+    both = queries.withColumn("_query", F.lit(True)).unionByName(cands.withColumn("_query", F.lit(False)))
+    vectors = _stored(both, "vectors")
 
-    sizes = count(queries, BLOCK_ROWS // CANDIDATES_PER_QUERY, "q_blocks").join(count(cands, BLOCK_ROWS, "c_blocks"), "_g")
-    sizes = sizes.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    pairs = _blocks(queries, sizes, "q", "c").join(_blocks(cands, sizes, "c", "q"), ["_g", "q_block", "c_block"])
-    return _merge(pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs").mapInArrow(_block_top_k(k), PAIR_OUT), k)
+    def blocks(cond: Column, rows: int) -> Column:
+        return F.ceil(F.count_if(cond) / F.lit(rows))
+
+    counted = vectors.groupBy("_g").agg(
+        blocks(F.col("_query"), BLOCK_ROWS // CANDIDATES_PER_QUERY).alias("q_blocks"), blocks(~F.col("_query"), BLOCK_ROWS).alias("c_blocks")
+    )
+    sizes = _stored(counted.where("q_blocks > 0 AND c_blocks > 0"), "block-counts")
+    q = _in_blocks(vectors.where("_query"), sizes, "q", "c")
+    c = _in_blocks(vectors.where("NOT _query"), sizes, "c", "q")
+    return _merge(q.cogroup(c).applyInArrow(_pair_top_k(k), PAIR_OUT), k)
 
 
 def nearest_within_groups(queries: DataFrame, candidates: DataFrame, group: str, id_col: str, vec_col: str, k: int) -> DataFrame:
     """For each query row, its k nearest candidate rows of the same group by
     Euclidean distance of the float32 vectors (computed in double), ties to
     the smaller candidate id.  Returns sample_id, rank, neighbor_id, distance.
-    Vectors of one group must have the same length."""
+    Vectors of one group must have the same length, and ids must not be null."""
     q = queries.select(F.col(group).alias("_g"), F.col(id_col).cast("long").alias("_id"), F.col(vec_col).alias("_vec"))
     c = candidates.select(F.col(group).alias("_g"), F.col(id_col).cast("long").alias("_id"), F.col(vec_col).alias("_vec"))
     return _all_block_pairs(q, c, k)

@@ -73,6 +73,19 @@ def test_nearest_within_groups_equals_all_pairs(spark, monkeypatch, block_rows):
     assert rounded == brute(queries, cands, 5)
 
 
+def test_vectors_are_shuffled_once(spark):
+    queries, cands = (spark.createDataFrame(rows, "g bigint, id bigint, v array<float>") for rows in made_up(4))
+    plan = neighbors.nearest_within_groups(queries, cands, "g", "id", "v", 5)._jdf.queryExecution().executedPlan().toString()
+    # Queries, candidates and what the pairs of blocks found.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_vectors_without_a_group_have_no_neighbours(spark):
+    rows = spark.createDataFrame([(None, 1, [0.0]), (None, 2, [1.0]), (7, 3, [2.0]), (7, 4, [3.0]), (7, 4, [3.0])], "g bigint, id bigint, v array<float>")
+    found = neighbors.nearest_within_groups(rows.where("id < 4"), rows.where("id in (2, 4)"), "g", "id", "v", 5).collect()
+    assert [tuple(r) for r in found] == [(3, 1, 4, 1.0), (3, 2, 4, 1.0)]
+
+
 def block(q, c, k):
     """What a task finds for one pair of blocks, and a plain search of the same."""
     row = {"q_ids": list(range(len(q))), "q_vecs": q.tolist(), "c_ids": list(range(len(c))), "c_vecs": c.tolist()}
