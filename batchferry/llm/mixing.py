@@ -157,9 +157,14 @@ def joined_blocks(docs: DataFrame, sizes: DataFrame, plan: pd.DataFrame, block:
     """The blocks of a plan: shard, slot, number (the source) and parts, the
     pieces of documents in their order (part, n_words, doc_id, text_hash, text)."""
     spans = mixed_spans(sizes, plan, block, shard, seed)
-    wanted = spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("number", "block", "part", "first_word", "n_words", "slots")).alias("spans"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), as_bytes("text").alias("text"))
-    rows = rows.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
+    # A null id is 0 with a flag: plain keys let the spans of a document stay where
+    # they were gathered when its text joins them.
+    key = ["key", "no_id", "own_hash"]
+    keyed = spans.select(F.coalesce("id", F.lit(0)).alias("key"), F.isnull("id").alias("no_id"), F.col("text_hash").alias("own_hash"), F.struct("number", "block", "part", "first_word", "n_words", "slots").alias("span"))
+    wanted = keyed.groupBy(*key).agg(F.collect_list("span").alias("spans"))
+    own_id = F.col("doc_id").cast("long")
+    rows = docs.select(own_id.alias("own_id"), F.coalesce(own_id, F.lit(0)).alias("key"), F.isnull(own_id).alias("no_id"), F.xxhash64("text").alias("own_hash"), as_bytes("text").alias("text"))
+    rows = rows.join(wanted, key)
     blank = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

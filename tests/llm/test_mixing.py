@@ -56,6 +56,14 @@ def test_blocks_hold_the_documents_words(spark):
         assert abs(by_source[name] - target) <= 32
 
 
+def test_spans_are_shuffled_once_on_their_way_to_the_texts(spark):
+    docs = spark.createDataFrame([(1, "a", "one two three"), (None, None, "four")], "doc_id long, source string, text string")
+    plan = mixing.mixed_blocks(docs)._jdf.queryExecution().executedPlan().toString()
+    lines = [line.lstrip(" :+-") for line in plan.splitlines()]
+    gathered = next(i for i, line in enumerate(lines) if "functions=[collect_list(" in line)
+    assert lines[gathered - 1].startswith("Sort [")
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mixing.mixed_blocks(docs).count() == 0
