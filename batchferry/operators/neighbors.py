nearest_neighbors query: blocks of one size, so that large groups shuffle less

Symptom: in groups of several blocks the search shuffled each candidate once for every 8,192 queries.
Evidence: on 801,600 samples (215 MB, ten noisy copies, local run read from Spark's event log) 1,486 MB were written to shuffle files, nearly all of it vectors on their way to pairs of blocks.
Fix: blocks hold 32,768 queries or candidates instead of 8,192 and 65,536; the largest pair of blocks has fewer vectors than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 377 s, shuffle 2.19 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 172 -> 151 MB; at 6 GB of input CPU 6120 -> 6650 s, shuffle 51.52 -> 23.55 GB, spill 0.49 -> 0.00 GB, read 2.97 -> 2.88 GB, longest task 110 -> 69 s, peak JVM execution memory of a task 1007 -> 470 MB; with hot keys, at 1 GB of input CPU 464 -> 425 s, shuffle 2.19 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 172 -> 151 MB.

@@ -1,20 +1,21 @@
 """Exact k nearest neighbours within groups, without a row per pair.
 
-Vectors of each group are hashed into blocks of about BLOCK_ROWS candidates, or
-an eighth as many queries; each (query block, candidate block) pair of a group
-meets in one task, which computes the exact local top k in NumPy, and the local
-results are merged per query.  Blocks keep a hot group spread over many tasks,
-and pairs of vectors are only ever formed inside a task, QUERY_CHUNK queries at
-a time.  Vectors are stored first and then shuffled once, straight to their
-pairs of blocks.
+Vectors of each group are hashed into blocks of about BLOCK_ROWS queries or
+candidates; each (query block, candidate block) pair of a group meets in one
+task, which computes the exact local top k in NumPy, and the local results are
+merged per query.  Blocks keep a hot group spread over many tasks, and pairs of
+vectors are only ever formed inside a task, QUERY_CHUNK queries at a time.
+Vectors are stored first and then shuffled once, straight to their pairs of
+blocks.
 
 Inside a task, single-precision matrix products bound every distance, and only
 the candidates that these bounds leave are measured in double precision.
 
 Every query block meets every candidate block of its group, so the shuffled
-volume grows with n_queries * n_candidates / BLOCK_ROWS.  Pruning cells by the
-triangle inequality was measured on the training samples and ruled out
-nothing: in 64 dimensions a sample's fifth-nearest distance is close to the
+volume grows with n_queries * n_candidates / BLOCK_ROWS; it is least, for the
+vectors that a task holds, when both kinds of blocks are as large.  Pruning
+cells by the triangle inequality was measured on the training samples and ruled
+out nothing: in 64 dimensions a sample's fifth-nearest distance is close to the
 typical distance between samples, so an exact search has to look everywhere.
 """
 
@@ -22,15 +23,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from batchferry.session import work_dir
 
-BLOCK_ROWS = 65536
-#: Candidates of a block for each query of one.
-CANDIDATES_PER_QUERY = 8
+BLOCK_ROWS = 32768
 QUERY_CHUNK = 128
 #: Candidates of a block whose distances one matrix product bounds.
 SLAB_ROWS = 2048
@@ -159,6 +158,13 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _block_counts(vectors: DataFrame) -> DataFrame:
+    """q_blocks and c_blocks of every group that has queries and candidates."""
+    query = F.col("_query")
+    counts = [F.ceil(F.count_if(side) / F.lit(BLOCK_ROWS)).alias(name) for side, name in ((query, "q_blocks"), (~query, "c_blocks"))]
+    return vectors.groupBy("_g").agg(*counts).where("q_blocks > 0 AND c_blocks > 0")
+
+
 def _in_blocks(vectors: DataFrame, sizes: DataFrame, side: str, other: str) -> GroupedData:
     """Vectors by pair of blocks: each is hashed into a block of its group and
     meets every block of the other side."""
@@ -186,14 +192,7 @@ def _pair_top_k(k: int):
 def _all_block_pairs(queries: DataFrame, cands: DataFrame, k: int) -> DataFrame:
     both = queries.withColumn("_query", F.lit(True)).unionByName(cands.withColumn("_query", F.lit(False)))
     vectors = _stored(both, "vectors")
-
-    def blocks(cond: Column, rows: int) -> Column:
-        return F.ceil(F.count_if(cond) / F.lit(rows))
-
-    counted = vectors.groupBy("_g").agg(
-        blocks(F.col("_query"), BLOCK_ROWS // CANDIDATES_PER_QUERY).alias("q_blocks"), blocks(~F.col("_query"), BLOCK_ROWS).alias("c_blocks")
-    )
-    sizes = _stored(counted.where("q_blocks > 0 AND c_blocks > 0"), "block-counts")
+    sizes = _stored(_block_counts(vectors), "block-counts")
     q = _in_blocks(vectors.where("_query"), sizes, "q", "c")
     c = _in_blocks(vectors.where("NOT _query"), sizes, "c", "q")
     return _merge(q.cogroup(c).applyInArrow(_pair_top_k(k), PAIR_OUT), k)

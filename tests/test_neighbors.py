@@ -80,6 +80,12 @@ def test_vectors_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_blocks_hold_as_many_queries_as_candidates(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 32)
+    vectors = spark.createDataFrame([(1, i % 2 == 0) for i in range(80)] + [(2, True), (3, False)], "_g bigint, _query boolean")
+    assert [tuple(r) for r in neighbors._block_counts(vectors).collect()] == [(1, 2, 2)]
+
+
 def test_vectors_without_a_group_have_no_neighbours(spark):
     rows = spark.createDataFrame([(None, 1, [0.0]), (None, 2, [1.0]), (7, 3, [2.0]), (7, 4, [3.0]), (7, 4, [3.0])], "g bigint, id bigint, v array<float>")
     found = neighbors.nearest_within_groups(rows.where("id < 4"), rows.where("id in (2, 4)"), "g", "id", "v", 5).collect()
